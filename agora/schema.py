@@ -49,13 +49,12 @@ class TableSpec:
         return [c for c, _ in self.columns if c not in self.nullable]
 
     def struct(self, **overrides: T.DataType) -> T.StructType:
-        """StructType in declared order; `overrides` replaces single column types."""
-        return T.StructType(
-            [
-                T.StructField(c, overrides.get(c, t), c in self.nullable or c == self.key)
-                for c, t in self.columns
-            ]
-        )
+        """StructType in declared order; `overrides` replaces single column types.
+
+        Every field is nullable: raw exports may break the not-null rules,
+        which `check_constraints` reports and ingestion quarantines.
+        """
+        return T.StructType([T.StructField(c, overrides.get(c, t), True) for c, t in self.columns])
 
 
 USERS = TableSpec(

@@ -52,10 +52,15 @@ def fresh_output_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise `df` to the shared checkpoint folder and continue from there.
+    """Materialise `df` as a Parquet table in the shared folder and continue
+    from its files.
 
-    Used between the rounds of iterative jobs so a lost executor recomputes
-    one round, not the whole chain.
+    Used between the rounds of iterative jobs, so a lost executor recomputes
+    one round, not the whole chain of rounds. Reading the files back gives
+    the optimizer their true size; a checkpoint would carry the size estimate
+    of the plan it replaced, which in self-joining rounds grows without bound.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
