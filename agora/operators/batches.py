@@ -117,7 +117,9 @@ def checked_submissions(users: DataFrame, submissions: DataFrame) -> DataFrame:
         "resolved", F.col("user_id").isNotNull() & F.col("title").isNotNull() & F.col("body").isNotNull()
     )
     batches = resolved.groupBy(F.col("batch_id").alias("__b")).agg(F.min(F.col("resolved").cast("int")).alias("__ok"))
-    return join_to_one(resolved, batches, "batch_id", "__b", "inner", salt_by=["submission_id"]).select(
+    return join_to_one(
+        resolved, batches, "batch_id", "__b", "inner", salt_by=["submission_id"], hot_source=submissions.select("batch_id")
+    ).select(
         "submission_id", "batch_id", "title", "body", "user_id", "resolved", (F.col("__ok") == 1).alias("accepted")
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.operators.skew import join_to_one
 from agora.session import cut_lineage
 
 # Up to this many rows a ranking is taken with a distributed top-n
@@ -52,21 +51,24 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: Column | i
     )
 
 
+# Spark limits each group to k rows inside every map task (WindowGroupLimit)
+# when k is at most this; beyond it a group would reach its task whole.
+GROUP_LIMIT_MAX_K = 1000
+
+
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
-    """The first `k` rows of each `group` in `order`, numbered 1..k.
+    """The first `k` rows of each `group` in `order` (total within a group),
+    numbered 1..k.
 
-    Rows are numbered globally in (group, order) with `number_rows`; a row's
-    rank is its number minus the first number of its group. The first
-    numbers come from a partial aggregation, so a group with a third of all
-    rows is spread over many tasks instead of sitting in one window
-    partition. `order` must be total within a group.
+    Written as row_number() over the group filtered to <= k, which Spark
+    plans with a partial per-group limit before the shuffle: every map task
+    forwards at most k rows of a group, so even a group holding a third of
+    all rows reaches its final task as at most k rows per map task.
     """
-    numbered = number_rows(df, [F.asc(group), *order], "__g")
-    starts = numbered.groupBy(F.col(group).alias("__grp")).agg(F.min("__g").alias("__start"))
-    ranked = join_to_one(numbered, starts, group, "__grp", "inner", salt_by=["__g"]).withColumn(
-        rank_name, (F.col("__g") - F.col("__start") + 1).cast("int")
-    )
-    return ranked.where(F.col(rank_name) <= k).drop("__g", "__start")
+    if not 0 < k <= GROUP_LIMIT_MAX_K:
+        raise ValueError(f"k must be between 1 and {GROUP_LIMIT_MAX_K}")
+    w = Window.partitionBy(group).orderBy(*order)
+    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
 def top_n(df: DataFrame, order: list[Column], n: int, rank_name: str = "rank") -> DataFrame:

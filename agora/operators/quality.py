@@ -18,6 +18,7 @@ from agora.functions.booleans import boolean_text
 from agora.functions.names import normal_name
 from agora.operators.skew import join_to_one
 from agora.schema import NAME_MAX_LENGTH, STORE_TABLES, TableSpec
+from agora.session import cut_lineage
 from agora.sources.store import once_per_id
 
 REPORT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
@@ -76,7 +77,10 @@ def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
             if table.may_repeat:
                 rows = once_per_id(rows)
             target = tables[fk.target].select(F.col("id").alias("__tid"))
-            missing = join_to_one(rows, target, "__v", "__tid", "left_anti", salt_by=["id"])
+            missing = join_to_one(
+                rows, target, "__v", "__tid", "left_anti", salt_by=["id"],
+                hot_source=tables[table.name].select(fk.column),
+            )
             parts.append(
                 missing.select(
                     F.lit(table.name).alias("table_name"), "id", F.lit(fk.column).alias("column_name"),
@@ -114,9 +118,12 @@ def similar_user_names(users: DataFrame) -> DataFrame:
     """(id, norm_fname, norm_lname, group_size) for users whose names agree
     once case, surrounding white space and Unicode form are ignored, in
     groups of 2+ users with 2+ different raw spellings."""
-    normed = users.select(
-        "id", "fname", "lname",
-        normal_name(F.col("fname")).alias("norm_fname"), normal_name(F.col("lname")).alias("norm_lname"),
+    # Normalised once and materialised: the Python step runs a single time.
+    normed = cut_lineage(
+        users.select(
+            "id", "fname", "lname",
+            normal_name(F.col("fname")).alias("norm_fname"), normal_name(F.col("lname")).alias("norm_lname"),
+        )
     )
     groups = (
         normed.groupBy(F.col("norm_fname").alias("__f"), F.col("norm_lname").alias("__l"))

@@ -70,16 +70,21 @@ def liked_questions_for_user(likes: DataFrame, questions: DataFrame, user_id: in
 def user_edge_questions(users: DataFrame, edges: DataFrame, questions: DataFrame, edge_id: str) -> DataFrame:
     """(source_id = user, edge id, question columns) per edge between existing rows."""
     e = _edges(edges, edge_id, source_id="user_id", __qid="question_id")
-    e = join_to_one(e, _ids(users, "__uid"), "source_id", "__uid", "left_semi", salt_by=[edge_id])
-    out = join_to_one(e, questions, "__qid", "id", "inner", salt_by=[edge_id])
+    e = join_to_one(
+        e, _ids(users, "__uid"), "source_id", "__uid", "left_semi", salt_by=[edge_id], hot_source=edges.select("user_id")
+    )
+    out = join_to_one(e, questions, "__qid", "id", "inner", salt_by=[edge_id], hot_source=edges.select("question_id"))
     return out.select("source_id", edge_id, *QUESTION_COLS)
 
 
 def question_edge_users(questions: DataFrame, edges: DataFrame, users: DataFrame, edge_id: str) -> DataFrame:
     """(source_id = question, edge id, user columns) per edge between existing rows."""
     e = _edges(edges, edge_id, source_id="question_id", __uid="user_id")
-    e = join_to_one(e, _ids(questions, "__qid"), "source_id", "__qid", "left_semi", salt_by=[edge_id])
-    out = join_to_one(e, users, "__uid", "id", "inner", salt_by=[edge_id])
+    e = join_to_one(
+        e, _ids(questions, "__qid"), "source_id", "__qid", "left_semi", salt_by=[edge_id],
+        hot_source=edges.select("question_id"),
+    )
+    out = join_to_one(e, users, "__uid", "id", "inner", salt_by=[edge_id], hot_source=edges.select("user_id"))
     return out.select("source_id", edge_id, *USER_COLS)
 
 

@@ -58,6 +58,7 @@ def join_to_one(
     salt_by: list[str] | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
     min_rows: int = MIN_HOT_ROWS,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join `many` to `one`, where `one` has at most one row per `one_key`.
 
@@ -66,13 +67,19 @@ def join_to_one(
     `many` whose hash picks a row's piece (default: all of them); a stable
     hash, not a random number, so a recomputed task puts each row in the same
     piece after an executor is lost.
+
+    `hot_source` is a one-column DataFrame of key values whose frequencies
+    decide which keys are hot, typically the raw key column of the stored
+    table `many` was derived from: a narrow scan, where counting `many`
+    itself would recompute its whole plan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     clash = set(many.columns) & set(one.columns)
     if clash:
         raise ValueError(f"inputs share column names: {sorted(clash)}")
-    hot = F.broadcast(hot_keys(many, many_key, max_hot_keys, min_rows))
+    source = many.select(many_key) if hot_source is None else hot_source.toDF(many_key)
+    hot = F.broadcast(hot_keys(source, many_key, max_hot_keys, min_rows))
     salt_cols = [F.col(c) for c in (salt_by or many.columns)]
 
     m = (
