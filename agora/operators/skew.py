@@ -59,6 +59,7 @@ def join_to_one(
     max_hot_keys: int = MAX_HOT_KEYS,
     min_rows: int = MIN_HOT_ROWS,
     hot_source: DataFrame | None = None,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Join `many` to `one`, where `one` has at most one row per `one_key`.
 
@@ -72,12 +73,18 @@ def join_to_one(
     decide which keys are hot, typically the raw key column of the stored
     table `many` was derived from: a narrow scan, where counting `many`
     itself would recompute its whole plan.
+
+    `rows_hint`, when the caller already knows how many rows `many` has: a
+    key needs at least `min_rows` rows to be hot, so below that the join is
+    planned as a plain join and the hot-key scan is skipped.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     clash = set(many.columns) & set(one.columns)
     if clash:
         raise ValueError(f"inputs share column names: {sorted(clash)}")
+    if rows_hint is not None and rows_hint < min_rows:
+        return many.join(one, many[many_key] == one[one_key], how)
     source = many.select(many_key) if hot_source is None else hot_source.toDF(many_key)
     hot = F.broadcast(hot_keys(source, many_key, max_hot_keys, min_rows))
     salt_cols = [F.col(c) for c in (salt_by or many.columns)]

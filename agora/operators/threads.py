@@ -64,7 +64,7 @@ def resolve_chains(replies: DataFrame) -> DataFrame:
             F.col("depth").alias("__d"), F.col("missing_parent_id").alias("__m"),
             F.col("nxt").alias("__n"), F.col("dist").alias("__dist"),
         )
-        j = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"])
+        j = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending)
         resolved = F.col("__s").isNotNull()
         stepped = j.select(
             "id",
@@ -94,11 +94,11 @@ def path_sums(nodes: DataFrame, weight: str) -> DataFrame:
     state = cut_lineage(
         nodes.select("id", F.col("parent_id").alias("nxt"), F.col(weight).cast("long").alias("acc"))
     )
-    while state.where(F.col("nxt").isNotNull()).limit(1).count():
+    while pending := state.where(F.col("nxt").isNotNull()).count():
         done = state.where(F.col("nxt").isNull())
         todo = state.where(F.col("nxt").isNotNull())
         target = state.select(F.col("id").alias("__t"), F.col("nxt").alias("__n"), F.col("acc").alias("__a"))
-        stepped = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"]).select(
+        stepped = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending).select(
             "id", F.col("__n").alias("nxt"), (F.col("acc") + F.col("__a")).alias("acc")
         )
         state = cut_lineage(done.unionByName(stepped))
@@ -123,11 +123,12 @@ def broken_chains(replies: DataFrame) -> DataFrame:
     )
 
 
-def _compose(first: DataFrame, then: DataFrame) -> DataFrame:
-    """(id, ancestor_id, distance) pairs reached by a `first` step then a `then` step."""
+def _compose(first: DataFrame, then: DataFrame, rows: int | None = None) -> DataFrame:
+    """(id, ancestor_id, distance) pairs reached by a `first` step then a `then`
+    step; `rows` is the size of `first` when known."""
     a = first.select("id", F.col("ancestor_id").alias("__via"), F.col("distance").alias("__d0"))
     b = then.select(F.col("id").alias("__u"), F.col("ancestor_id").alias("__a"), F.col("distance").alias("__d1"))
-    return join_to_one(a, b, "__via", "__u", "inner", salt_by=["id"]).select(
+    return join_to_one(a, b, "__via", "__u", "inner", salt_by=["id"], rows_hint=rows).select(
         "id", F.col("__a").alias("ancestor_id"), (F.col("__d0") + F.col("__d1")).alias("distance")
     )
 
@@ -144,9 +145,10 @@ def ancestors(replies: DataFrame) -> DataFrame:
     jump = cut_lineage(l.select("id", F.col("parent_id").alias("ancestor_id"), F.lit(1).cast("long").alias("distance")))
     reach = cut_lineage(jump.where(F.col("id") != F.col("ancestor_id")))
     size = reach.count()
+    jumps = jump.count()
     while True:
         merged = cut_lineage(
-            reach.unionByName(_compose(jump, reach))
+            reach.unionByName(_compose(jump, reach, jumps))
             .where(F.col("id") != F.col("ancestor_id"))
             .groupBy("id", "ancestor_id")
             .agg(F.min("distance").alias("distance"))
@@ -154,7 +156,8 @@ def ancestors(replies: DataFrame) -> DataFrame:
         new_size = merged.count()
         if new_size == size:
             return merged
-        jump = cut_lineage(_compose(jump, jump))
+        jump = cut_lineage(_compose(jump, jump, jumps))
+        jumps = jump.count()
         reach, size = merged, new_size
 
 
@@ -191,14 +194,16 @@ def forest_descendants(forest: DataFrame) -> DataFrame:
         forest.select("id").join(children, "id", "left").select("id", F.coalesce("__c", F.lit(0)).cast("long").alias("cnt"))
     )
     jump = cut_lineage(edges.select("id", F.col("parent_id").alias("up")))
-    while jump.limit(1).count():
+    while jumps := jump.count():
         lifted = jump.join(cnt, "id").groupBy(F.col("up").alias("id")).agg(F.sum("cnt").alias("__add"))
         cnt = cut_lineage(
             cnt.join(lifted, "id", "left").select("id", (F.col("cnt") + F.coalesce("__add", F.lit(0))).alias("cnt"))
         )
         nxt = jump.select(F.col("id").alias("__u"), F.col("up").alias("__up"))
         jump = cut_lineage(
-            join_to_one(jump, nxt, "up", "__u", "inner", salt_by=["id"]).select("id", F.col("__up").alias("up"))
+            join_to_one(jump, nxt, "up", "__u", "inner", salt_by=["id"], rows_hint=jumps).select(
+                "id", F.col("__up").alias("up")
+            )
         )
     return cnt.select("id", F.col("cnt").alias("num_descendants"))
 
