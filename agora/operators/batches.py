@@ -26,6 +26,42 @@ def _bool_any(cond: Column) -> Column:
     return F.max(F.when(cond, 1).otherwise(0)) == 1
 
 
+# ---- any table with an id ------------------------------------------------
+
+
+class DuplicateKey(ValueError):
+    """A batch of changes names the same id twice."""
+
+
+def append_with_ids(table: DataFrame, rows: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:
+    """`rows` (without `id_col`) with dense new ids max(table id) + 1, + 2, ...
+    in ascending `order` (which must be total), in the table's column order."""
+    numbered = number_rows(rows, [F.asc(c) for c in order], "__k")
+    top = F.coalesce(table.select(F.max(id_col)).scalar(), F.lit(0))
+    return numbered.withColumn(id_col, top + F.col("__k")).select(*table.columns)
+
+
+def replace_by_id(table: DataFrame, changes: DataFrame, id_col: str = "id") -> DataFrame:
+    """`table` with every row whose id appears in `changes` replaced by that
+    change (all non-key columns); changes to ids not in the table change
+    nothing. Two changes to one id are refused before anything is computed."""
+    repeated = changes.groupBy(id_col).count().where(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise DuplicateKey(f"changes name {id_col}={repeated[0][0]} more than once")
+    new = changes.select(*table.columns)
+    kept = table.join(new.select(F.col(id_col).alias("__cid")), F.col(id_col) == F.col("__cid"), "left_anti")
+    replaced = new.join(table.select(F.col(id_col).alias("__tid")), F.col(id_col) == F.col("__tid"), "left_semi")
+    return kept.unionByName(replaced)
+
+
+def save(table: DataFrame, changes: DataFrame, order: list[str], id_col: str = "id") -> DataFrame:
+    """Insert-or-update on any table: changes with a null id are appended with
+    new dense ids in `order`, the others replace the row with their id."""
+    inserts = changes.where(F.col(id_col).isNull()).drop(id_col)
+    updates = changes.where(F.col(id_col).isNotNull())
+    return replace_by_id(table, updates, id_col).unionByName(append_with_ids(table, inserts, order, id_col))
+
+
 # ---- user changes --------------------------------------------------------
 
 

@@ -170,3 +170,23 @@ def test_create_tables_rerun_replaces(spark, forum_dir, scratch):
 def test_writer_refuses_its_own_input(spark, forum_dir):
     with pytest.raises(ValueError):
         TP.create_tables(spark, forum_dir, forum_dir + "/out")
+
+
+def test_generic_save_on_questions(spark, forum):
+    # Made-up changes: two new questions and an update of question 2.
+    changes = spark.createDataFrame(
+        [(None, "new a", "x", 4, 2), (None, "new b", "y", 1, 1), (2, "t2 edited", "b2", 1, 3), (77, "ghost", "z", 1, 4)],
+        "id bigint, title string, body string, user_id bigint, seq bigint",
+    )
+    saved = B.save(forum.questions, changes, order=["seq"])
+    got = sorted(tuple(r) for r in saved.collect())
+    assert got == [
+        (1, "t1", "b1", 1), (2, "t2 edited", "b2", 1), (3, "t3", "b3", 1), (4, "t4", "b4", 2), (5, "t5", "b5", 3),
+        (6, "new b", "y", 1), (7, "new a", "x", 4),
+    ]
+
+
+def test_generic_update_refuses_repeated_ids(spark, forum):
+    changes = spark.createDataFrame([(1, "a", "b", 1), (1, "c", "d", 1)], "id bigint, title string, body string, user_id bigint")
+    with pytest.raises(B.DuplicateKey):
+        B.replace_by_id(forum.questions, changes)
