@@ -7,14 +7,17 @@ matches no reply, or runs into a cycle.
 All of this is computed by pointer jumping: every reply keeps a pointer up its
 chain and a running value, and each round replaces the pointer by the
 pointer's pointer, so a chain of length L is resolved in about log2(L) rounds
-of one join each, however deep the threads are. Each round is checkpointed to
-the shared folder, so a lost executor recomputes one round, not the whole
-chain of rounds. The joins go through `skew.join_to_one`, because many
+of one join each, however deep the threads are. Each round writes the rows
+still climbing to the shared folder (resolved rows are written once, in the
+round that resolves them), so a lost executor recomputes one round, not the
+whole chain of rounds. The joins go through `skew.join_to_one`, because many
 replies can point at the same ancestor.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,33 +58,40 @@ def resolve_chains(replies: DataFrame) -> DataFrame:
         F.when(~top & ~lost, F.lit(1)).cast("long").alias("dist"),
     )
     state = cut_lineage(state)
-    pending = state.where(F.col("status").isNull()).count()
+    cols = ["id", "status", "root_id", "depth", "missing_parent_id", "nxt", "dist"]
+    # Resolved rows are written once, in the round that resolves them; each
+    # round rewrites only the rows still climbing.
+    done_parts = [state.where(F.col("status").isNotNull())]
+    todo = state.where(F.col("status").isNull())
+    pending = todo.count()
     while pending:
-        done = state.where(F.col("status").isNotNull())
-        todo = state.where(F.col("status").isNull()).select("id", "nxt", "dist")
-        target = state.select(
+        target = reduce(DataFrame.unionByName, done_parts + [todo]).select(
             F.col("id").alias("__t"), F.col("status").alias("__s"), F.col("root_id").alias("__r"),
             F.col("depth").alias("__d"), F.col("missing_parent_id").alias("__m"),
             F.col("nxt").alias("__n"), F.col("dist").alias("__dist"),
         )
-        j = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending)
+        j = join_to_one(todo.select("id", "nxt", "dist"), target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending)
         resolved = F.col("__s").isNotNull()
-        stepped = j.select(
-            "id",
-            F.col("__s").alias("status"),
-            F.col("__r").alias("root_id"),
-            F.when(F.col("__s") == ROOT, F.col("dist") + F.col("__d")).alias("depth"),
-            F.col("__m").alias("missing_parent_id"),
-            F.when(~resolved, F.col("__n")).alias("nxt"),
-            F.when(~resolved, F.col("dist") + F.col("__dist")).alias("dist"),
+        stepped = cut_lineage(
+            j.select(
+                "id",
+                F.col("__s").alias("status"),
+                F.col("__r").alias("root_id"),
+                F.when(F.col("__s") == ROOT, F.col("dist") + F.col("__d")).alias("depth"),
+                F.col("__m").alias("missing_parent_id"),
+                F.when(~resolved, F.col("__n")).alias("nxt"),
+                F.when(~resolved, F.col("dist") + F.col("__dist")).alias("dist"),
+            )
         )
-        state = cut_lineage(done.unionByName(stepped))
-        still = state.where(F.col("status").isNull()).count()
+        done_parts.append(stepped.where(F.col("status").isNotNull()))
+        todo = stepped.where(F.col("status").isNull())
+        still = todo.count()
         if still == pending:
             # A round that resolves nothing leaves only chains that never end.
-            state = state.withColumn("status", F.coalesce("status", F.lit(CYCLE)))
+            done_parts.append(todo.withColumn("status", F.lit(CYCLE)))
             break
         pending = still
+    state = reduce(DataFrame.unionByName, [p.select(*cols) for p in done_parts])
     return state.select("id", "status", "root_id", "depth", "missing_parent_id")
 
 
@@ -94,14 +104,20 @@ def path_sums(nodes: DataFrame, weight: str) -> DataFrame:
     state = cut_lineage(
         nodes.select("id", F.col("parent_id").alias("nxt"), F.col(weight).cast("long").alias("acc"))
     )
-    while pending := state.where(F.col("nxt").isNotNull()).count():
-        done = state.where(F.col("nxt").isNull())
-        todo = state.where(F.col("nxt").isNotNull())
-        target = state.select(F.col("id").alias("__t"), F.col("nxt").alias("__n"), F.col("acc").alias("__a"))
-        stepped = join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending).select(
-            "id", F.col("__n").alias("nxt"), (F.col("acc") + F.col("__a")).alias("acc")
+    done_parts = [state.where(F.col("nxt").isNull())]
+    todo = state.where(F.col("nxt").isNotNull())
+    while pending := todo.count():
+        target = reduce(DataFrame.unionByName, done_parts + [todo]).select(
+            F.col("id").alias("__t"), F.col("nxt").alias("__n"), F.col("acc").alias("__a")
+        )
+        stepped = cut_lineage(
+            join_to_one(todo, target, "nxt", "__t", "inner", salt_by=["id"], rows_hint=pending).select(
+                "id", F.col("__n").alias("nxt"), (F.col("acc") + F.col("__a")).alias("acc")
+            )
         )
-        state = cut_lineage(done.unionByName(stepped))
+        done_parts.append(stepped.where(F.col("nxt").isNull()))
+        todo = stepped.where(F.col("nxt").isNotNull())
+    state = reduce(DataFrame.unionByName, done_parts)
     return state.select("id", F.col("acc").alias("total"))
 
 
