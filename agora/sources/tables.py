@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.operators.skew import join_to_one
 from agora.schema import STORE_TABLES, TableSpec, typed_struct
 from agora.sources.store import Forum, once_per_id, typed_likes
 
@@ -143,7 +144,10 @@ def ingest_table(df: DataFrame, table: TableSpec) -> tuple[DataFrame, DataFrame]
     )
     clean = verdict.where(F.col("reason").isNull()).select("__lo.*")
     bad_ids = verdict.where(F.col("reason").isNotNull()).select(F.col("id").alias("__bad"), "reason")
-    quarantined = df.join(bad_ids, df["id"] == bad_ids["__bad"]).select(*cols, "reason").unionByName(
+    # One id's copies may be a large share of the table: salted, not a plain shuffle join.
+    quarantined = join_to_one(df, bad_ids, "id", "__bad", "inner", hot_source=df.select("id")).select(
+        *cols, "reason"
+    ).unionByName(
         df.where(F.col("id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
     )
     return clean, quarantined

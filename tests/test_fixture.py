@@ -190,3 +190,23 @@ def test_generic_update_refuses_repeated_ids(spark, forum):
     changes = spark.createDataFrame([(1, "a", "b", 1), (1, "c", "d", 1)], "id bigint, title string, body string, user_id bigint")
     with pytest.raises(B.DuplicateKey):
         B.replace_by_id(forum.questions, changes)
+
+
+def test_ingest_quarantines_bad_rows(spark, scratch, tmp_path_factory):
+    # Made-up raw export: id 5 carries two different rows, one row has no id,
+    # one question has no title, and user 4's row arrives twice as an exact copy.
+    raw = str(tmp_path_factory.mktemp("raw"))
+    users = USERS + [(5, "Eve", "A"), (5, "Eve", "B"), (None, "No", "Id"), (4, "Cy", "Park")]
+    questions = QUESTIONS + [(6, None, "b6", 1)]
+    write_tables(spark, raw, {
+        "users": users, "questions": questions, "question_follows": FOLLOWS, "replies": REPLIES,
+        "question_likes": LIKES,
+    })
+    report = {r.table_name: tuple(r)[1:] for r in TP.ingest_forum_snapshot(spark, raw, scratch).collect()}
+    assert report["users"] == (8, 4, 3, 0)
+    assert report["questions"] == (6, 5, 1, 0)
+    assert report["question_follows"] == (8, 7, 0, 2)
+    from agora.sources import tables as S
+
+    reasons = sorted(r.reason for r in S.read_latest(spark, f"{scratch}/quarantine/users").collect())
+    assert reasons == ["conflicting_copies", "conflicting_copies", "null_id"]
