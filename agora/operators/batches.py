@@ -103,9 +103,29 @@ def updated_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def user_overlay(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """(id, fname, lname) of every user row the accepted batches change or
+    add. Small (one row per changed or new user); laid over `users` with
+    `apply_overlay` it gives the saved table, so publishing it costs the
+    size of the changes, not of the users table."""
+    updates = accepted_changes(changes).where(F.col("id").isNotNull())
+    latest = updates.groupBy("id").agg(F.max_by(F.struct("fname", "lname"), "batch_id").alias("__new"))
+    existing = latest.join(users.select(F.col("id").alias("__uid")), F.col("id") == F.col("__uid"), "left_semi")
+    changed = existing.select("id", F.col("__new.fname").alias("fname"), F.col("__new.lname").alias("lname"))
+    return changed.unionByName(inserted_users(users, changes).select("id", "fname", "lname"))
+
+
+def apply_overlay(users: DataFrame, overlay: DataFrame) -> DataFrame:
+    """`users` with each row of `overlay` replacing or adding the row with its id."""
+    replaced = overlay.select(F.col("id").alias("__oid"))
+    return users.join(replaced, users["id"] == replaced["__oid"], "left_anti").select("id", "fname", "lname").unionByName(
+        overlay.select("id", "fname", "lname")
+    )
+
+
 def saved_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The users table after all accepted batches: updates and new users."""
-    return updated_users(users, changes).unionByName(inserted_users(users, changes).select("id", "fname", "lname"))
+    return apply_overlay(users, user_overlay(users, changes))
 
 
 def applied_batches(changes: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def stream_apply_user_changes(spark: SparkSession, folder: str, output: str | No
     out = _out(spark, output, "user_changes", folder)
     users = Forum.load(spark, folder).users
     jobs.run_to_end(jobs.apply_user_changes(spark, table_path(folder, "user_changes"), users, out))
-    return S.read_latest(spark, f"{out}/users")
+    return jobs.users_after_changes(spark, users, out)
 
 
 def stream_question_submissions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

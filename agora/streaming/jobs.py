@@ -143,11 +143,13 @@ def apply_user_changes(
 ) -> StreamingQuery:
     """Applies arriving user change rows to `users`.
 
-    Each micro-batch is staged (a new run folder), then the users table is
-    recomputed from the base table and every staged change with the batch
-    rules of `batches.saved_users` and published with the rejected batches.
-    A batch is applied whole, as all of its rows seen so far; the published
-    table after the last row equals the batch upsert. Recomputing from the
+    Each micro-batch is staged (a new run folder); then the overlay of
+    changed and new user rows is recomputed from the base table and every
+    staged change with the batch rules (`batches.user_overlay`) and
+    published with the rejected and applied batches. The overlay is as small
+    as the changes; `users_after_changes` lays the newest one over the base
+    table. A batch is applied whole, as all of its rows seen so far; after
+    the last row the result equals the batch upsert. Recomputing from the
     base, never from a previous result, is what makes a re-run batch
     harmless.
     """
@@ -159,13 +161,18 @@ def apply_user_changes(
         staged = _staged(spark, output, "staged_changes", "change_id")
         S.write_run(B.change_rejections(staged), f"{output}/rejected_batches", tag)
         S.write_run(B.applied_batches(staged), f"{output}/applied_batches", tag)
-        S.write_run(B.saved_users(users, staged), f"{output}/users", tag)
+        S.write_run(B.user_overlay(users, staged), f"{output}/user_overlay", tag)
 
     w = changes.writeStream.option("checkpointLocation", f"{output}/_checkpoints/user_changes")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.foreachBatch(apply).start()
 
 
+def users_after_changes(spark: SparkSession, users: DataFrame, output: str) -> DataFrame:
+    """The users table with the newest published overlay of `apply_user_changes`."""
+    return B.apply_overlay(users, S.read_latest(spark, f"{output}/user_overlay"))
+
+
 def question_submissions(
     spark: SparkSession, source: str, questions: DataFrame, users: DataFrame, output: str, available_now: bool = True
 ) -> StreamingQuery:

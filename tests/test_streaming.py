@@ -89,5 +89,5 @@ def test_user_changes_stream_equals_batch_upsert(spark, small, scratch):
     f = Forum.load(spark, small, with_batches=True)
     source = deliver(increments(read_raw(spark, small, USER_CHANGES), parts=3), f"{scratch}/in")
     jobs.run_to_end(jobs.apply_user_changes(spark, source, f.users, f"{scratch}/out"))
-    got = rows_of(S.read_latest(spark, f"{scratch}/out/users"))
+    got = rows_of(jobs.users_after_changes(spark, f.users, f"{scratch}/out"))
     assert got == rows_of(B.saved_users(f.users, f.user_changes))
