@@ -1,0 +1 @@
+"""Column functions: boolean text and name normalisation."""

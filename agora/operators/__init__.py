@@ -1,0 +1 @@
+"""DataFrame operators: lookups, joins, counts, rankings, reports, trees, batches, estimates."""

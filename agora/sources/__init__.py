@@ -1,0 +1 @@
+"""Reading the forum store and persisting typed, versioned tables."""
