@@ -29,15 +29,16 @@ from agora.session import cut_lineage
 ROOT, MISSING, CYCLE = "root", "missing_parent", "cycle"
 
 
-def links(replies: DataFrame) -> DataFrame:
-    """(id, parent_id, parent_exists) for every reply."""
+def links(replies: DataFrame, rows: int | None = None) -> DataFrame:
+    """(id, parent_id, parent_exists) for every reply; `rows`, the number of
+    replies when the caller knows it."""
     nodes = replies.select("id", "parent_id")
     known = replies.select(F.col("id").alias("__known"))
-    with_parent = join_to_one(nodes, known, "parent_id", "__known", "left", salt_by=["id"])
+    with_parent = join_to_one(nodes, known, "parent_id", "__known", "left", salt_by=["id"], rows_hint=rows)
     return with_parent.select("id", "parent_id", F.col("__known").isNotNull().alias("parent_exists"))
 
 
-def resolve_chains(replies: DataFrame) -> DataFrame:
+def resolve_chains(replies: DataFrame, rows: int | None = None) -> DataFrame:
     """(id, status, root_id, depth, missing_parent_id) for every reply.
 
     status is 'root' when the chain reaches a reply with a null parent (then
@@ -45,7 +46,7 @@ def resolve_chains(replies: DataFrame) -> DataFrame:
     'missing_parent' when it reaches a parent_id matching no reply, and
     'cycle' when it repeats a reply.
     """
-    l = links(replies)
+    l = links(replies, rows)
     top = F.col("parent_id").isNull()
     lost = ~top & ~F.col("parent_exists")
     state = l.select(
@@ -272,11 +273,12 @@ def thread_order(replies: DataFrame, question_id: int) -> DataFrame:
     last by ascending id, with null depth.
     """
     rq = replies.where(F.col("question_id") == F.lit(question_id)).select("id", "parent_id")
-    local = join_to_one(rq, rq.select(F.col("id").alias("__p")), "parent_id", "__p", "left", salt_by=["id"]).select(
-        "id", F.col("__p").alias("parent_id")
-    )
+    n = rq.count()
+    local = join_to_one(
+        rq, rq.select(F.col("id").alias("__p")), "parent_id", "__p", "left", salt_by=["id"], rows_hint=n
+    ).select("id", F.col("__p").alias("parent_id"))
     local = cut_lineage(local)
-    chains = resolve_chains(local)
+    chains = resolve_chains(local, n)
     reachable = local.join(chains.where(F.col("status") == ROOT).select("id", "depth"), "id")
     sizes = forest_descendants(reachable.select("id", "parent_id")).select(
         "id", (F.col("num_descendants") + 1).alias("size")
@@ -286,7 +288,7 @@ def thread_order(replies: DataFrame, question_id: int) -> DataFrame:
     )
     before = prefix_sum(grouped, [F.asc("__grp"), F.asc("id")], "size", "__before")
     starts = before.groupBy(F.col("__grp").alias("__g")).agg(F.min("__before").alias("__start"))
-    offs = join_to_one(before, starts, "__grp", "__g", "inner", salt_by=["id"]).select(
+    offs = join_to_one(before, starts, "__grp", "__g", "inner", salt_by=["id"], rows_hint=n).select(
         "id", "parent_id", "depth", (F.col("__before") - F.col("__start") + 1).alias("off")
     )
     positions = path_sums(offs.select("id", "parent_id", "off"), "off").join(offs.select("id", "depth"), "id")
