@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators.skew import join_to_one
 from agora.schema import STORE_TABLES, TableSpec, typed_struct
+from agora.session import cut_lineage
 from agora.sources.store import Forum, once_per_id, typed_likes
 
 
@@ -123,31 +123,30 @@ def describe_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def ingest_table(df: DataFrame, table: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Split one raw table into (clean, quarantine).
 
-    One aggregation per id compares the smallest and largest whole row: equal
-    means every row with that id is an exact copy, stored once. Rows with a
-    null id, a null in a not-null column, or differing copies go to the
-    quarantine (every raw row of such an id) with a reason.
+    Distinct rows are counted first, so exact copies collapse in map-side
+    partial aggregation, however many there are of one id. An id with one
+    distinct row is stored once; rows with a null id, a null in a not-null
+    column, or an id with differing rows go to the quarantine with a reason,
+    each raw row as often as it was read.
     """
     cols = table.column_names
-    row = F.struct(*[F.col(c) for c in cols])
-    per_id = df.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min(row).alias("__lo"), F.max(row).alias("__hi")
+    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    per_id = variants.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("__id")).agg(
+        F.count(F.lit(1)).alias("__variants")
     )
-    missing = [F.col(f"__lo.{c}").isNull() for c in table.not_null if c != "id"]
+    missing = [F.col(c).isNull() for c in table.not_null if c != "id"]
     any_missing = reduce(lambda a, b: a | b, missing) if missing else F.lit(False)
-    verdict = per_id.select(
-        "id",
-        "__lo",
-        F.when(~F.col("__lo").eqNullSafe(F.col("__hi")), F.lit("conflicting_copies"))
-        .when(any_missing, F.lit("null_in_not_null_column"))
-        .alias("reason"),
-    )
-    clean = verdict.where(F.col("reason").isNull()).select("__lo.*")
-    bad_ids = verdict.where(F.col("reason").isNotNull()).select(F.col("id").alias("__bad"), "reason")
-    # One id's copies may be a large share of the table: salted, not a plain shuffle join.
-    quarantined = join_to_one(df, bad_ids, "id", "__bad", "inner", hot_source=df.select("id")).select(
-        *cols, "reason"
-    ).unionByName(
-        df.where(F.col("id").isNull()).select(*cols, F.lit("null_id").alias("reason"))
+    # Written once; the clean table and the quarantine are two cheap filters of it.
+    tagged = cut_lineage(variants.join(per_id, F.col("id") == F.col("__id"), "left").withColumn(
+        "reason",
+        F.when(F.col("id").isNull(), F.lit("null_id"))
+        .when(F.col("__variants") > 1, F.lit("conflicting_copies"))
+        .when(any_missing, F.lit("null_in_not_null_column")),
+    ))
+    clean = tagged.where(F.col("reason").isNull()).select(*cols)
+    quarantined = (
+        tagged.where(F.col("reason").isNotNull())
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int"))))
+        .select(*cols, "reason")
     )
     return clean, quarantined
