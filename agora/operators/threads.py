@@ -182,7 +182,9 @@ def _cycle_members(replies: DataFrame, chains: DataFrame) -> DataFrame:
     """(id, cycle_key) for replies that lie on a cycle; cycle_key is the
     smallest id of the cycle. Only replies whose chain ends in a cycle are
     examined, and their parents lie on such chains too."""
-    stuck = replies.join(chains.where(F.col("status") == CYCLE).select("id"), "id", "left_semi")
+    stuck = cut_lineage(replies.join(chains.where(F.col("status") == CYCLE).select("id"), "id", "left_semi"))
+    if not stuck.limit(1).count():
+        return stuck.select("id", F.col("id").alias("cycle_key"))
     anc = ancestors(stuck)
     # v lies on a cycle when it is reached from its own parent (or is its own parent).
     par = stuck.select("id", "parent_id")
