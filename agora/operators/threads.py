@@ -38,7 +38,7 @@ def links(replies: DataFrame, rows: int | None = None) -> DataFrame:
     return with_parent.select("id", "parent_id", F.col("__known").isNotNull().alias("parent_exists"))
 
 
-def resolve_chains(replies: DataFrame, rows: int | None = None) -> DataFrame:
+def resolve_chains(replies: DataFrame, rows: int | None = None, known_links: DataFrame | None = None) -> DataFrame:
     """(id, status, root_id, depth, missing_parent_id) for every reply.
 
     status is 'root' when the chain reaches a reply with a null parent (then
@@ -46,7 +46,7 @@ def resolve_chains(replies: DataFrame, rows: int | None = None) -> DataFrame:
     'missing_parent' when it reaches a parent_id matching no reply, and
     'cycle' when it repeats a reply.
     """
-    l = links(replies, rows)
+    l = known_links if known_links is not None else links(replies, rows)
     top = F.col("parent_id").isNull()
     lost = ~top & ~F.col("parent_exists")
     state = l.select(
@@ -235,8 +235,8 @@ def descendant_counts(replies: DataFrame) -> DataFrame:
     cycle. A reply on a cycle reaches every other member and everything
     hanging below any member.
     """
-    l = links(replies)
-    chains = resolve_chains(replies)
+    l = cut_lineage(links(replies))
+    chains = resolve_chains(replies, known_links=l)
     cycles = _cycle_members(replies, chains)
     children = (
         l.where(F.col("parent_exists"))
