@@ -81,12 +81,14 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def rank_rules(measured: DataFrame, rules: dict[str, Column], sample_rows: int = 1000) -> list[str]:
+def rank_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 1000) -> list[str]:
     """The names of `rules`, the most rejections per second first.
 
-    Each rule runs alone over the same sample of about `sample_rows` rows.
+    Each rule runs alone over the same sample of about `sample_rows` rows,
+    picked by a hash of their id from all over `docs`.
     """
-    sample = measured.limit(sample_rows).persist()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = measure(docs.where(draw < sample_rows / max(docs.count(), 1))).persist()
     try:
         total = max(sample.count(), 1)
         gain = {}
@@ -112,6 +114,6 @@ def judge(docs: DataFrame, rules: dict[str, Column] | None = None, least_words:
     measured = measure(docs)
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # CASE stops at the first condition that holds, so later rules are not computed.
-    order = rank_rules(measured, rules)
+    order = rank_rules(docs, rules)
     kept = reduce(lambda case, name: case.when(rules[name], F.lit(False)), order, F.when(base, F.lit(False))).otherwise(F.lit(True))
     return measured.withColumn("base_failed", base).withColumn("kept", kept).drop("text")

@@ -4,7 +4,7 @@ import re
 
 from odd_rows import PROSE, documents, odd_documents
 
-from agora.llm.quality_rules import default_rules, judge, rank_rules, measure
+from agora.llm.quality_rules import default_rules, judge, rank_rules
 
 
 def by_hand(text):
@@ -42,4 +42,4 @@ def test_rules_reject_junk_and_keep_prose(spark):
 
 def test_every_rule_is_ranked(spark):
     rules = default_rules()
-    assert sorted(rank_rules(measure(documents(spark, PROSE)), rules)) == sorted(rules)
+    assert sorted(rank_rules(documents(spark, PROSE), rules)) == sorted(rules)
