@@ -11,9 +11,10 @@ likelihood of all registers together, are left; the rest are compared on
 their full sets.
 
 Documents with equal sets are one node. Within a bucket of documents that
-agree on a band, all are first compared with one of them, which joins most
-copies of a text without looking at all pairs. Only members that are still in
-different components are then compared pair by pair.
+agree on a band, all are first compared with the most typical of them, the
+one whose own buckets are fullest. For copies of a text that is the text they
+were made from, so this joins them without looking at all pairs. Only members
+that are still in different components are then compared pair by pair.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SHINGLE = 5
 PERCENT = 75
 REGISTERS = 128
 BAND = 4
+# Up to so many ids (about 20 MB) are sent to where the texts are; beyond it, texts move to the ids.
+BROADCAST_IDS = 1_000_000
 # With 32 bands of 4 registers, sets that overlap by 75% miss all bands once in 180,000 pairs.
 
 _BASE, _RATE, _TOP = 1.001, 20.0, 65534
@@ -132,64 +135,76 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (high, low) whose sketches allow an overlap of PERCENT.
+    """The pairs (member, centre) whose sketches allow an overlap of PERCENT.
 
     The estimate is off by more than 0.2 about once in ten million pairs.
     """
     side = lambda p: sketches.select(F.col("doc_id").alias(p), F.col("registers").alias(f"r_{p}"), F.col("n_shingles").alias(f"n_{p}"))
-    both = pairs.join(side("high"), "high").join(side("low"), "low")
+    both = pairs.join(side("member"), "member").join(side("centre"), "centre")
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                high, low, a, b, n_a, n_b = (batch.column(i) for i in range(6))
+                member, centre, a, b, n_a, n_b = (batch.column(i) for i in range(6))
                 a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
                 near = overlap(a, b, n_a.to_numpy().astype(float), n_b.to_numpy().astype(float)) >= PERCENT / 100 - 0.2
-                yield pa.RecordBatch.from_arrays([high, low], ["high", "low"]).filter(pa.array(near))
+                yield pa.RecordBatch.from_arrays([member, centre], ["member", "centre"]).filter(pa.array(near))
 
-    return both.select("high", "low", "r_high", "r_low", "n_high", "n_low").mapInArrow(test, "high long, low long")
+    return both.select("member", "centre", "r_member", "r_centre", "n_member", "n_centre").mapInArrow(
+        test, "member long, centre long"
+    )
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, piece: int = 200) -> DataFrame:
-    """The pairs (high, low) whose full sets overlap by at least PERCENT.
+    """(high, low) for the pairs whose full sets overlap by at least PERCENT.
 
-    The texts that are compared with one `low` are brought to it in pieces of
-    about `piece`, so a text with many copies fills no task. Each task reads
-    a piece in order: first the common text, then the others, one at a time.
+    The texts that are compared with one centre are brought to it in pieces
+    of about `piece`, so a text with many copies fills no task. Each task
+    reads a piece in order: first the centre, then the others, one at a time.
     """
     pieces = F.ceil(F.col("n") / piece).cast("int")
-    sizes = cut_lineage(pairs.groupBy(F.col("low").alias("centre")).agg(F.count("*").alias("n")))
-    members = pairs.join(sizes, F.col("low") == F.col("centre")).select(
-        "centre", F.pmod(F.xxhash64("high"), pieces).cast("int").alias("piece"), F.col("high").alias("member")
+    sizes = cut_lineage(pairs.groupBy("centre").agg(F.count("*").alias("n")))
+    members = pairs.join(sizes, "centre").select(
+        "centre", F.pmod(F.xxhash64("member"), pieces).cast("int").alias("piece"), F.lit(True).alias("other"), "member"
+    )
+    centres = sizes.select(
+        "centre", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), F.lit(False).alias("other"), F.col("centre").alias("member")
     )
-    centres = sizes.select("centre", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), F.col("centre").alias("member"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text")
+    wanted = cut_lineage(members.unionByName(centres))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     rows = (
-        texts.join(cut_lineage(members.unionByName(centres)), "member")
-        .select("centre", "piece", "member", "text")
+        docs.select(F.col("doc_id").cast("long").alias("member"), "text")
+        .join(wanted, "member")
+        .select("centre", "piece", "other", "member", "text")
         .repartition("centre", "piece")
-        .sortWithinPartitions("centre", "piece", "member")  # a centre is smaller than its members
+        .sortWithinPartitions("centre", "piece", "other")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, common = None, np.zeros(0, np.uint64)
+        group, common = None, []
         for batch in batches:
             found = []
-            centre, piece, member = (batch.column(i).to_pylist() for i in range(3))
-            for first, _, data, offsets in blocks(batch.column(3)):
+            centre, piece, other, member = (batch.column(i).to_pylist() for i in range(4))
+            for first, _, data, offsets in blocks(batch.column(4)):
                 for i, own in enumerate(shingle_sets(data, offsets), first):
                     if (centre[i], piece[i]) != group:
-                        group, common = (centre[i], piece[i]), own
-                    if member[i] != centre[i] and len(own):
-                        shared = len(np.intersect1d(own, common, assume_unique=True))
-                        if 100 * shared >= PERCENT * (len(own) + len(common) - shared):
-                            found.append((member[i], centre[i]))
+                        group, common = (centre[i], piece[i]), []
+                    if not other[i]:
+                        common.append(own)  # several, if rows share the centre's id
+                    elif any(_alike(own, c) for c in common):
+                        found.append((max(member[i], centre[i]), min(member[i], centre[i])))
             high, low = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(high, pa.int64()), pa.array(low, pa.int64())], ["high", "low"])
 
     return rows.mapInArrow(compare, "high long, low long").distinct()
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared > 0 and 100 * shared >= PERCENT * (len(a) + len(b) - shared)
+
+
 def _buckets(sketches: DataFrame) -> DataFrame:
     """(bucket, doc_id) for every band of every document."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,10 +217,13 @@ def _buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
-    """(bucket, doc_id, first_id) for buckets with several documents."""
-    several = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    several = cut_lineage(several.where("first_id < last_id").select("bucket", "first_id"))
-    return buckets.join(several, "bucket")
+    """(bucket, doc_id, centre) for buckets with several documents."""
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    shared = cut_lineage(buckets.join(cut_lineage(several.where("a < b").select("bucket", "n")), "bucket"))
+    typical = cut_lineage(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")))
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
+    centres = shared.join(typical, "doc_id").groupBy("bucket").agg((-best["id"]).alias("centre"))
+    return shared.select("bucket", "doc_id").join(cut_lineage(centres), "bucket")
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,7 +242,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = cut_lineage(sketches.join(same_set.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     buckets = cut_lineage(_shared(_buckets(nodes)))
-    stars = buckets.where("doc_id > first_id").select(F.col("doc_id").alias("high"), F.col("first_id").alias("low")).distinct()
+    stars = cut_lineage(buckets.where("doc_id <> centre").select(F.col("doc_id").alias("member"), "centre").distinct())
     links = cut_lineage(_confirm(cut_lineage(_likely(stars, nodes)), docs))
     found = connected_components(links)
 
@@ -233,9 +251,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = cut_lineage(placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     left = cut_lineage(placed.join(apart, "bucket", "left_semi"))
-    other = left.select("bucket", F.col("doc_id").alias("other_id"), F.col("component").alias("other"))
-    pairs = left.join(other, "bucket").where("doc_id > other_id and component <> other")
-    pairs = pairs.select(F.col("doc_id").alias("high"), F.col("other_id").alias("low")).distinct().join(stars, ["high", "low"], "left_anti")
+    other = left.select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("other"))
+    pairs = left.join(other, "bucket").where("doc_id > centre and component <> other")
+    pairs = pairs.select(F.col("doc_id").alias("member"), "centre").distinct()
     more = cut_lineage(_confirm(cut_lineage(_likely(cut_lineage(pairs), nodes)), docs))
 
     # Documents with several rows may stand for several sets; copies join their first document.
