@@ -206,24 +206,24 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _buckets(sketches: DataFrame) -> DataFrame:
-    """(bucket, doc_id) for every band of every document."""
+    """(bucket, doc_id, size) for every band of every document."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
-            ids = np.repeat(batch.column(0).to_numpy(), REGISTERS // BAND)
-            yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(ids)], ["bucket", "doc_id"])
+            ids, sizes = (np.repeat(batch.column(i).to_numpy(), REGISTERS // BAND) for i in (0, 2))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (buckets, ids, sizes))), ["bucket", "doc_id", "size"])
 
-    return sketches.select("doc_id", "bands").mapInArrow(spread, "bucket long, doc_id long")
+    return sketches.select("doc_id", "bands", "n_shingles").mapInArrow(spread, "bucket long, doc_id long, size long")
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
-    """(bucket, doc_id, centre) for buckets with several documents."""
+    """(bucket, doc_id, size, centre) for buckets with several documents."""
     several = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
     shared = cut_lineage(buckets.join(cut_lineage(several.where("a < b").select("bucket", "n")), "bucket"))
     typical = cut_lineage(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")))
     best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
     centres = shared.join(typical, "doc_id").groupBy("bucket").agg((-best["id"]).alias("centre"))
-    return shared.select("bucket", "doc_id").join(cut_lineage(centres), "bucket")
+    return shared.select("bucket", "doc_id", "size").join(cut_lineage(centres), "bucket")
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -247,12 +247,14 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     found = connected_components(links)
 
     # Members of a bucket that the first comparison left in different components.
-    placed = buckets.select("bucket", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
-    placed = cut_lineage(placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    placed = buckets.select("bucket", "doc_id", "size").join(found, F.col("doc_id") == F.col("node"), "left")
+    placed = cut_lineage(placed.select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     left = cut_lineage(placed.join(apart, "bucket", "left_semi"))
-    other = left.select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("other"))
+    other = left.select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("other"), F.col("size").alias("other_size"))
     pairs = left.join(other, "bucket").where("doc_id > centre and component <> other")
+    # Sets that overlap enough cannot differ more in size.
+    pairs = pairs.where(100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
     pairs = pairs.select(F.col("doc_id").alias("member"), "centre").distinct()
     more = cut_lineage(_confirm(cut_lineage(_likely(cut_lineage(pairs), nodes)), docs))
 
