@@ -16,6 +16,8 @@ from agora.sources.store import once_per_id
 # DataSketches HLL with 2^14 buckets: about 0.8% relative standard error, and
 # exact (coupon list) below several hundred distinct values.
 HLL_LG_K = 14
+# One sketch for the whole forum can be larger: 2**20 registers, 0.1% error.
+WHOLE_LG_K = 20
 
 
 def distinct_followers(questions: DataFrame, follows: DataFrame) -> DataFrame:
@@ -66,11 +68,11 @@ def karma_quantiles(users: DataFrame, questions: DataFrame, likes: DataFrame, qu
 
 def distinct_active_users(questions: DataFrame, replies: DataFrame, follows: DataFrame, likes: DataFrame) -> DataFrame:
     """One row, est_active_users: distinct user ids over all four activity
-    tables, from one HLL sketch (about 0.8% standard error)."""
+    tables, from one HLL sketch (about 0.1% standard error)."""
     ids = (
         questions.select("user_id")
         .unionByName(replies.select("user_id"))
         .unionByName(follows.select("user_id"))
         .unionByName(likes.select("user_id"))
     )
-    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("est_active_users"))
+    return ids.agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", WHOLE_LG_K)).alias("est_active_users"))

@@ -1,20 +1,15 @@
 """Distributed running sums in a global order.
 
-Rows are range-partitioned on the order and sorted inside each partition;
-each partition computes its own running sum over Arrow batches
-(`mapInPandas`), the per-partition totals (one row per partition, a bounded
-table) give each partition its offset, and a broadcast join adds it. No task
-holds more than its own range, however large one group is.
+Rows are range-partitioned on the order; each range computes its own running
+sum in a window, the totals of the ranges (one row per range, a bounded
+table) give each range its offset, and a broadcast join adds it. No task
+holds more than one range, however large one group is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agora.session import cut_lineage
 
@@ -24,27 +19,15 @@ _PID = "__pid"
 def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add `name` = sum of `value` over all rows strictly before each row in
     `order` (which must be total). `value` must be a non-null integer column."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(_PID, F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField("__local", T.LongType(), False)])
-
-    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = 0
-        for batch in batches:
-            vals = batch[value].astype("int64")
-            before = vals.cumsum() - vals + carried
-            carried += int(vals.sum())
-            yield batch.assign(__local=before.astype("int64"))
-
-    local = cut_lineage(ranged.mapInPandas(running, schema))
-    totals = local.groupBy(_PID).agg(F.sum(value).alias("__total"))
-    offsets = totals.select(
-        _PID,
-        F.coalesce(
-            F.sum("__total").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
-    )
+    # Written once, so that a row stays in its range if an executor is lost.
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()))
+    before = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(_PID).agg(F.sum(value).alias("__total"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
     return (
-        local.join(F.broadcast(offsets), _PID)
+        ranged.withColumn("__local", F.coalesce(F.sum(value).over(before), F.lit(0)))
+        .join(F.broadcast(offsets), _PID)
         .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
         .drop(_PID, "__local", "__offset")
     )

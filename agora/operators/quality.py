@@ -19,7 +19,7 @@ from agora.functions.names import normal_name
 from agora.operators.skew import join_to_one
 from agora.schema import NAME_MAX_LENGTH, STORE_TABLES, TableSpec
 from agora.session import cut_lineage
-from agora.sources.store import once_per_id
+from agora.sources.store import check_statuses, once_per_id
 
 REPORT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
 
@@ -167,6 +167,7 @@ def self_liked_questions(questions: DataFrame, likes: DataFrame) -> DataFrame:
     Joined on (question, author) together: the pair spreads a hot question's
     likes over many partitions, and each pair has at most one question row.
     """
+    check_statuses(likes)
     l = once_per_id(likes.select(F.col("id").alias("like_id"), "question_id", "user_id", "like_status"))
     q = questions.select(F.col("id").alias("__qid"), F.col("user_id").alias("__author"))
     joined = l.join(q, (l["question_id"] == q["__qid"]) & (l["user_id"] == q["__author"]))

@@ -85,5 +85,7 @@ def author_karma_leaderboard(users: DataFrame, questions: DataFrame, likes: Data
     parts = author_karma_parts(questions, likes)
     authors = users.select(F.col("id").alias("user_id"), "fname", "lname").join(parts, "user_id")
     avg: Column = F.col("status_likes").cast("double") / F.col("num_questions")
-    ranked = top_n(authors.withColumn("avg_karma", avg), [F.desc("avg_karma"), F.asc("user_id")], n)
+    # A quotient to 19 places tells any two fractions of counts below three billion apart.
+    exact = F.col("status_likes").cast("decimal(18,0)") / F.col("num_questions").cast("decimal(18,0)")
+    ranked = top_n(authors.withColumn("avg_karma", avg).withColumn("__exact", exact), [F.desc("__exact"), F.asc("user_id")], n)
     return ranked.select("rank", "user_id", "fname", "lname", "num_questions", "avg_karma").orderBy("rank")

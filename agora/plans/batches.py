@@ -2,8 +2,8 @@
 
 Results are written as new runs under an output root (a fresh folder in the
 shared folder by default) and returned as read back. A job never writes
-where it reads. Every run is computed from the input tables and the pending
-batches alone, so running it again after a stop applies no batch twice.
+where it reads. Insert and save jobs record the batches that a published
+table holds, so running them again after a stop applies no batch twice.
 """
 
 from __future__ import annotations
@@ -83,12 +83,45 @@ def user_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return B.change_rejections(Forum.load(spark, folder, with_batches=True).user_changes)
 
 
+def _published(spark: SparkSession, root: str, table: str, exported: DataFrame) -> DataFrame:
+    """The newest complete run of a table under `root`, else the exported table."""
+    path = S.latest_run(spark, f"{root}/{table}")
+    return spark.read.parquet(path) if path else exported
+
+
+def _not_applied(spark: SparkSession, root: str, table: str, record: str, changes: DataFrame) -> DataFrame:
+    """`changes` without the batches that the published table already holds.
+
+    A run writes its record of batches first and the table last, under one
+    run id. A record counts only if the table's run is complete, so a stop
+    between the two writes neither loses a batch nor applies it twice.
+    """
+    def runs(name: str) -> dict[str, str]:
+        return {path.rsplit("/", 1)[1]: path for path in S.complete_runs(spark, f"{root}/{name}")}
+
+    published = runs(table)
+    paths = [path for run, path in runs(record).items() if run in published]
+    if not paths:
+        return changes
+    done = spark.read.parquet(*paths).select(F.col("batch_id").alias("__done")).distinct()
+    return changes.join(done, F.col("batch_id") == F.col("__done"), "left_anti")
+
+
 def bulk_insert_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Append the new users of accepted batches with dense ids; return them."""
+    """Append the new users of accepted batches with dense ids; return them.
+
+    The whole users table with the new rows is published under `root`. Run
+    again on the same `root`, the job adds only batches not yet in it.
+    """
     f = Forum.load(spark, folder, with_batches=True)
     root = _root(spark, folder, root, "users_inserted")
-    rows = B.inserted_users(f.users, f.user_changes)
-    return spark.read.parquet(S.write_run(rows, f"{root}/users_appended"))
+    run_id = S.new_run_id()
+    users = _published(spark, root, "users", f.users)
+    changes = _not_applied(spark, root, "users", "inserted_batches", f.user_changes)
+    new = spark.read.parquet(S.write_run(B.inserted_users(users, changes), f"{root}/users_appended", run_id))
+    S.write_run(B.applied_batches(changes), f"{root}/inserted_batches", run_id)
+    S.write_run(users.unionByName(new.select("id", "fname", "lname")), f"{root}/users", run_id)
+    return new
 
 
 def save_update_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -101,26 +134,37 @@ def save_update_users(spark: SparkSession, folder: str, root: str | None = None)
 def save_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply mixed insert-and-update batches as atomic upserts.
 
-    Writes, in one run id: the new users table, the rejected batches with
-    their reasons and the record of applied batches. Readers see the new
-    table only once its run is complete, so all accepted batches appear
-    together or not at all.
+    Writes, in one run id: the rejected batches with their reasons, the
+    record of applied batches and, last, the new users table. Readers see the
+    new table only once its run is complete, so all accepted batches appear
+    together or not at all. Run again on the same `root`, the job starts from
+    the published table and applies only batches not yet in it.
     """
     f = Forum.load(spark, folder, with_batches=True)
     root = _root(spark, folder, root, "users_saved")
     run_id = S.new_run_id()
-    S.write_run(B.change_rejections(f.user_changes), f"{root}/rejected_batches", run_id)
-    S.write_run(B.applied_batches(f.user_changes), f"{root}/applied_batches", run_id)
-    return spark.read.parquet(S.write_run(B.saved_users(f.users, f.user_changes), f"{root}/users", run_id))
+    users = _published(spark, root, "users", f.users)
+    changes = _not_applied(spark, root, "users", "applied_batches", f.user_changes)
+    S.write_run(B.change_rejections(changes), f"{root}/rejected_batches", run_id)
+    S.write_run(B.applied_batches(changes), f"{root}/applied_batches", run_id)
+    return spark.read.parquet(S.write_run(B.saved_users(users, changes), f"{root}/users", run_id))
 
 
 def insert_with_lookup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Append submitted questions of accepted batches, authors resolved by name."""
+    """Append submitted questions of accepted batches, authors resolved by
+    name; return them. The whole questions table with the new rows is
+    published under `root`, where a second run adds no batch twice."""
     f = Forum.load(spark, folder, with_batches=True)
     root = _root(spark, folder, root, "questions_inserted")
-    rows = B.inserted_questions(f.questions, f.users, f.submissions)
-    path = S.write_run(rows, f"{root}/questions_appended")
-    return spark.read.parquet(path)
+    run_id = S.new_run_id()
+    questions = _published(spark, root, "questions", f.questions)
+    submissions = _not_applied(spark, root, "questions", "inserted_batches", f.submissions)
+    rows = B.inserted_questions(questions, f.users, submissions)
+    new = spark.read.parquet(S.write_run(rows, f"{root}/questions_appended", run_id))
+    accepted = B.checked_submissions(f.users, submissions).where("accepted").select("batch_id").distinct()
+    S.write_run(accepted, f"{root}/inserted_batches", run_id)
+    S.write_run(questions.unionByName(new.select("id", "title", "body", "user_id")), f"{root}/questions", run_id)
+    return new
 
 
 def submission_rejections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -134,10 +178,3 @@ def resolve_author_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each author name used in submissions with its matching user ids."""
     f = Forum.load(spark, folder, with_batches=True)
     return B.resolve_author_names(f.users, f.submissions)
-
-
-def questions_after_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """The questions table with the accepted submissions appended."""
-    f = Forum.load(spark, folder, with_batches=True)
-    new = B.inserted_questions(f.questions, f.users, f.submissions).select("id", "title", "body", "user_id")
-    return f.questions.unionByName(new).select(*[F.col(c) for c in ("id", "title", "body", "user_id")])

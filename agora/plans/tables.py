@@ -11,7 +11,7 @@ from agora.operators.skew import join_to_one
 from agora.schema import STORE_TABLES
 from agora.session import fresh_output_dir
 from agora.sources import tables as S
-from agora.sources.store import Forum, typed_likes
+from agora.sources.store import Forum, check_statuses, typed_likes
 
 _CASE = (
     "CASE WHEN lower(trim(like_status)) IN ('true', 't', '1') THEN true "
@@ -61,8 +61,10 @@ INGEST_FORUM_SNAPSHOT_SQL = "\nUNION ALL\n".join(
 
 def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Read all five store tables with declared schemas (failing on missing or
-    mistyped columns) and return question_likes typed, copies once."""
+    mistyped columns) and return question_likes typed, copies once. Every
+    status is read before this returns, so unreadable text always fails."""
     forum = Forum.load(spark, folder)
+    check_statuses(forum.likes)
     return typed_likes(forum.stored("question_likes")).select("id", "user_id", "like_status", "question_id")
 
 

@@ -76,6 +76,15 @@ def typed_likes(likes: DataFrame) -> DataFrame:
     return likes.withColumn("like_status", boolean_text(F.col("like_status")))
 
 
+def check_statuses(likes: DataFrame) -> None:
+    """Fail now if any like_status is unreadable.
+
+    Spark skips a value that a query does not need, so a job that must fail
+    on bad text reads the column once, and one row reaches the driver.
+    """
+    typed_likes(likes).agg(F.max("like_status")).collect()
+
+
 @dataclass(frozen=True)
 class Forum:
     """The five store tables plus the two pending-write tables, as raw exports."""

@@ -8,6 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from agora.session import build_session
@@ -17,14 +18,11 @@ STORE = ["users", "questions", "question_follows", "replies", "question_likes",
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[4]",
-        "agora-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
-    )
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    if not SparkConf().get("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="agora-ckpt-", dir="/tmp")
+    session = build_session("local[4]", "agora-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="agora-ckpt-", dir="/tmp"))
     return session
 
 
