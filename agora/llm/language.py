@@ -157,7 +157,8 @@ def language_column(docs: DataFrame, model: LanguageModel) -> Column:
         best[~letters], share[~letters] = len(model.languages), 0.0
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(share)], ["lang_pred", "score"])
 
-    return score(docs["text"])
+    # Called so, Spark scores a text once even where a filter uses the result too.
+    return score.asNondeterministic()(docs["text"])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -34,8 +34,8 @@ SHINGLE = 5
 PERCENT = 75
 REGISTERS = 128
 BAND = 4
-# Up to so many ids (about 20 MB) are sent to where the texts are; beyond it, texts move to the ids.
-BROADCAST_IDS = 1_000_000
+# Up to so many ids (about 5 MB) are sent to where the texts are; beyond it, texts move to the ids.
+BROADCAST_IDS = 200_000
 # With 32 bands of 4 registers, sets that overlap by 75% miss all bands once in 180,000 pairs.
 
 _BASE, _RATE, _TOP = 1.001, 20.0, 65534
