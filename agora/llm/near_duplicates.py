@@ -14,7 +14,8 @@ Documents with equal sets are one node. Within a bucket of documents that
 agree on a band, all are first compared with the most typical of them, the
 one whose own buckets are fullest. For copies of a text that is the text they
 were made from, so this joins them without looking at all pairs. Only members
-that are still in different components are then compared pair by pair.
+that are still in different components are then compared with each other, in
+blocks: first their sketches, then the full sets of those that may be linked.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ REGISTERS = 128
 BAND = 4
 # Up to so many ids (about 5 MB) are sent to where the texts are; beyond it, texts move to the ids.
 BROADCAST_IDS = 200_000
+# A block has two pieces of a bucket, each of about so many documents or shingles at most.
+PIECE, PIECE_SHINGLES = 400, 1_000_000
 # With 32 bands of 4 registers, sets that overlap by 75% miss all bands once in 180,000 pairs.
 
 _BASE, _RATE, _TOP = 1.001, 20.0, 65534
@@ -87,20 +90,21 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
     return np.clip(scaled, 0, _TOP).astype(np.uint16).reshape(-1, REGISTERS)
 
 
-def overlap(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """The most likely overlap (intersection over union) for rows of registers.
+def likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether the most likely overlap of `a` and `b`, rows of registers, comes near PERCENT.
 
     With the sizes known, the numbers of registers larger in `a`, larger in
-    `b` and equal follow from the overlap; the likeliest of 200 values wins.
+    `b` and equal depend on the overlap alone. Their likelihood has one peak,
+    which lies above a value if the likelihood still rises there. The
+    estimate is off by more than 0.2 about once in ten million pairs.
     """
-    more, less = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
-    u = (size_a / (size_a + size_b))[:, None]
-    most = np.minimum(u / (1 - u), (1 - u) / u)
-    j = most * np.linspace(0, 1, 200)[None, :]
-    only_a, only_b = np.maximum(u - (1 - u) * j, 1e-9), np.maximum(1 - u - u * j, 1e-9)
-    same = np.maximum(1 - only_a - only_b, 1e-9)
-    fit = more * np.log(only_a) + less * np.log(only_b) + (REGISTERS - more - less) * np.log(same)
-    return np.take_along_axis(j, fit.argmax(1)[:, None], 1)[:, 0]
+    least = PERCENT / 100 - 0.2
+    more, less = (a > b).sum(1), (a < b).sum(1)
+    u = size_a / (size_a + size_b)
+    only_a, only_b = u - (1 - u) * least, (1 - u) - u * least
+    possible = (only_a > 0) & (only_b > 0)
+    only_a, only_b = np.where(possible, only_a, 1), np.where(possible, only_b, 1)
+    return possible & ((REGISTERS - more - less) / least >= more * (1 - u) / only_a + less * u / only_b)
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -134,11 +138,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (member, centre) whose sketches allow an overlap of PERCENT.
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
-    The estimate is off by more than 0.2 about once in ten million pairs.
-    """
+
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (member, centre) whose sketches allow an overlap of PERCENT."""
     side = lambda p: sketches.select(F.col("doc_id").alias(p), F.col("registers").alias(f"r_{p}"), F.col("n_shingles").alias(f"n_{p}"))
     both = pairs.join(side("member"), "member").join(side("centre"), "centre")
 
@@ -146,8 +151,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         for batch in batches:
             if len(batch):
                 member, centre, a, b, n_a, n_b = (batch.column(i) for i in range(6))
-                a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-                near = overlap(a, b, n_a.to_numpy().astype(float), n_b.to_numpy().astype(float)) >= PERCENT / 100 - 0.2
+                near = likely(_registers(a), _registers(b), n_a.to_numpy(), n_b.to_numpy())
                 yield pa.RecordBatch.from_arrays([member, centre], ["member", "centre"]).filter(pa.array(near))
 
     return both.select("member", "centre", "r_member", "r_centre", "n_member", "n_centre").mapInArrow(
@@ -226,6 +230,102 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return shared.select("bucket", "doc_id", "size").join(cut_lineage(centres), "bucket")
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """(block, doc_id, component) such that any two members of a bucket meet in a block.
+
+    A large bucket is cut into pieces and every two of them make a block, so
+    a member is copied once per piece and no block outgrows a task.
+    """
+    size = cut_lineage(members.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / PIECE, F.sum("size") / PIECE_SHINGLES)).cast("int").alias("pieces")
+    ))
+    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
+    copies = members.join(size, "bucket").select(
+        "*", piece.alias("piece"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other")
+    )
+    # Two blocks of equal hash are compared as one, which changes no result.
+    block = F.xxhash64("bucket", F.least("piece", "other"), F.greatest("piece", "other"))
+    return copies.where("piece <> other or pieces = 1").select(block.alias("block"), "doc_id", "component")
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block at a time, from batches sorted by their first column."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
+        block = table.column(0).to_numpy()
+        starts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1)]
+        for first, end in zip(starts, starts[1:]):
+            yield table.slice(first, end - first).combine_chunks()
+        rest = table.slice(starts[-1])
+    if rest:
+        yield rest.combine_chunks()
+
+
+def _across(component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members with those of other components, each such pair once.
+
+    Members of the largest component only come up as partners. Components
+    that the caller joins in `component` are no longer compared.
+    """
+    names, sizes = np.unique(component, return_counts=True)
+    largest = component == names[sizes.argmax()]
+    order = np.argsort(largest, kind="stable")
+    for k, i in enumerate(order[: len(order) - largest.sum()], 1):
+        yield i, order[k:][component[order[k:]] != component[i]]
+
+
+def _likely_members(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of `members` (block, doc_id, component) that may be linked to another component in their block."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_blocks(batches):
+            size, registers = rows.column(3).to_numpy(), _registers(rows.column(4))
+            near = np.zeros(len(rows), bool)
+            for i, others in _across(rows.column(2).to_numpy()):
+                alike = others[likely(registers[i], registers[others], size[i], size[others])]
+                near[alike] = True
+                near[i] |= len(alike) > 0
+            yield from rows.select([0, 1, 2]).filter(pa.array(near)).to_batches()
+
+    rows = members.join(sketches, "doc_id").select("block", "doc_id", "component", "n_shingles", "registers")
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(test, "block long, doc_id long, component long")
+
+
+def _links_across(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(high, low) links that join all components of a block that full sets link."""
+    if members.count() <= BROADCAST_IDS:
+        members = F.broadcast(members)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = texts.join(members, "doc_id").select("block", "doc_id", "component", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_blocks(batches):
+            text = rows.column(3).combine_chunks()
+            sets = [s for _, _, data, offsets in blocks(text) for s in shingle_sets(data, offsets)]
+            size = np.array([len(s) for s in sets])
+            ids, component = (rows.column(i).to_numpy()[size > 0] for i in (1, 2))  # rows that share an id may be empty
+            size = size[size > 0]
+            _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+            first = np.cumsum(size) - size
+            own, found = np.zeros(len(shingle), np.int32), []
+            component = component.copy()
+            for i, others in _across(component) if len(ids) else ():
+                mine = shingle[first[i] : first[i] + size[i]]
+                own[mine] = 1
+                shared = np.add.reduceat(own[shingle], first)[others]
+                own[mine] = 0
+                alike = others[100 * shared >= PERCENT * (size[i] + size[others] - shared)]
+                joined, one_each = np.unique(component[alike], return_index=True)
+                found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in alike[one_each]]
+                component[np.isin(component, joined)] = component[i]
+            high, low = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(high, pa.int64()), pa.array(low, pa.int64())], ["high", "low"])
+
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "high long, low long").distinct()
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs`.
 
@@ -249,14 +349,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     # Members of a bucket that the first comparison left in different components.
     placed = buckets.select("bucket", "doc_id", "size").join(found, F.col("doc_id") == F.col("node"), "left")
     placed = cut_lineage(placed.select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
-    left = cut_lineage(placed.join(apart, "bucket", "left_semi"))
-    other = left.select("bucket", F.col("doc_id").alias("centre"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    pairs = left.join(other, "bucket").where("doc_id > centre and component <> other")
-    # Sets that overlap enough cannot differ more in size.
-    pairs = pairs.where(100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
-    pairs = pairs.select(F.col("doc_id").alias("member"), "centre").distinct()
-    more = cut_lineage(_confirm(cut_lineage(_likely(cut_lineage(pairs), nodes)), docs))
+    members = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members")
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"), members)
+    # Of buckets with the same members one is enough.
+    apart = apart.where("a < b").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket")
+    left = cut_lineage(_in_blocks(cut_lineage(placed.join(apart, "bucket", "left_semi"))))
+    more = cut_lineage(_links_across(cut_lineage(_likely_members(left, nodes)), docs))
 
     # Documents with several rows may stand for several sets; copies join their first document.
     copies = sketches.join(same_set.where("first_id < last_id"), ["set_a", "set_b"]).where("doc_id > first_id")
@@ -268,7 +366,6 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 

@@ -5,6 +5,7 @@ import re
 
 from odd_rows import documents, odd_documents
 
+from agora.llm import near_duplicates
 from agora.llm.components import connected_components
 from agora.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
@@ -58,6 +59,16 @@ def test_equals_all_pairs_on_edited_copies(spark):
     check(documents(spark, texts, first_id=100))
 
 
+def test_equals_all_pairs_in_a_large_group_of_unlike_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIECE", 20)  # several blocks for a bucket
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    base = [word() for _ in range(150)]
+    texts = [" ".join(word() if rng.random() < rng.choice([0.01, 0.03, 0.04]) else w for w in base) for _ in range(150)]
+    found = {r["component_id"] for r in check(documents(spark, texts, first_id=1))}
+    assert 1 < len(found) < 150
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     check(docs)
