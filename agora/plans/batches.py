@@ -80,7 +80,7 @@ def _root(spark: SparkSession, folder: str, root: str | None, label: str) -> str
 
 def user_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Which pending user change batches must be rejected, and why."""
-    return B.change_rejections(Forum.load(spark, folder, with_batches=True).user_changes)
+    return B.change_rejections(Forum.load(spark, folder).user_changes)
 
 
 def _published(spark: SparkSession, root: str, table: str, exported: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def bulk_insert_users(spark: SparkSession, folder: str, root: str | None = None)
     The whole users table with the new rows is published under `root`. Run
     again on the same `root`, the job adds only batches not yet in it.
     """
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     root = _root(spark, folder, root, "users_inserted")
     run_id = S.new_run_id()
     users = _published(spark, root, "users", f.users)
@@ -126,7 +126,7 @@ def bulk_insert_users(spark: SparkSession, folder: str, root: str | None = None)
 
 def save_update_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply the update rows of accepted batches; return the whole users table."""
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     root = _root(spark, folder, root, "users_updated")
     return spark.read.parquet(S.write_run(B.updated_users(f.users, f.user_changes), f"{root}/users"))
 
@@ -140,7 +140,7 @@ def save_users(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     together or not at all. Run again on the same `root`, the job starts from
     the published table and applies only batches not yet in it.
     """
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     root = _root(spark, folder, root, "users_saved")
     run_id = S.new_run_id()
     users = _published(spark, root, "users", f.users)
@@ -154,7 +154,7 @@ def insert_with_lookup(spark: SparkSession, folder: str, root: str | None = None
     """Append submitted questions of accepted batches, authors resolved by
     name; return them. The whole questions table with the new rows is
     published under `root`, where a second run adds no batch twice."""
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     root = _root(spark, folder, root, "questions_inserted")
     run_id = S.new_run_id()
     questions = _published(spark, root, "questions", f.questions)
@@ -169,12 +169,12 @@ def insert_with_lookup(spark: SparkSession, folder: str, root: str | None = None
 
 def submission_rejections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every submission in a rejected batch, written to a quarantine."""
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     root = _root(spark, folder, root, "submissions_rejected")
     return spark.read.parquet(S.write_run(B.submission_rejections(f.users, f.submissions), f"{root}/quarantine"))
 
 
 def resolve_author_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each author name used in submissions with its matching user ids."""
-    f = Forum.load(spark, folder, with_batches=True)
+    f = Forum.load(spark, folder)
     return B.resolve_author_names(f.users, f.submissions)

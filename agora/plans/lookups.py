@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import lookups as L
-from agora.sources.store import Forum, once_per_id, read_raw
+from agora.sources.store import Forum, once_per_id, read_raw, typed_likes
 from agora.schema import spec
 
 FIND_BY_ID_SQL = "SELECT DISTINCT id, title, body, user_id FROM questions WHERE id = 1"
@@ -24,7 +24,8 @@ SCAN_ALL_SQL = "SELECT DISTINCT id, user_id, question_id FROM question_follows"
 
 
 def _table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return read_raw(spark, folder, table)
+    df = read_raw(spark, folder, table)
+    return typed_likes(df) if table == "question_likes" else df
 
 
 def _stored(df: DataFrame, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agora.schema import QUESTION_SUBMISSIONS, USER_CHANGES
 from agora.session import fresh_output_dir
 from agora.sources import tables as S
 from agora.sources.store import Forum, table_path
@@ -55,12 +56,14 @@ def stream_follow_dedup(spark: SparkSession, folder: str, output: str | None = N
 def stream_apply_user_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     out = _out(spark, output, "user_changes", folder)
     users = Forum.load(spark, folder).users
-    jobs.run_to_end(jobs.apply_user_changes(spark, table_path(folder, "user_changes"), users, out))
+    jobs.run_to_end(jobs.stage_rows(spark, table_path(folder, "user_changes"), USER_CHANGES, out))
+    jobs.publish_user_changes(spark, users, out)
     return jobs.users_after_changes(spark, users, out)
 
 
 def stream_question_submissions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     out = _out(spark, output, "submissions", folder)
     f = Forum.load(spark, folder)
-    jobs.run_to_end(jobs.question_submissions(spark, table_path(folder, "question_submissions"), f.questions, f.users, out))
+    jobs.run_to_end(jobs.stage_rows(spark, table_path(folder, "question_submissions"), QUESTION_SUBMISSIONS, out))
+    jobs.publish_submissions(spark, f.questions, f.users, out)
     return S.read_latest(spark, f"{out}/questions_appended")

@@ -11,7 +11,7 @@ from agora.operators.skew import join_to_one
 from agora.schema import STORE_TABLES
 from agora.session import fresh_output_dir
 from agora.sources import tables as S
-from agora.sources.store import Forum, check_statuses, typed_likes
+from agora.sources.store import Forum, typed_likes
 
 _CASE = (
     "CASE WHEN lower(trim(like_status)) IN ('true', 't', '1') THEN true "
@@ -64,7 +64,7 @@ def load_typed(spark: SparkSession, folder: str) -> DataFrame:
     mistyped columns) and return question_likes typed, copies once. Every
     status is read before this returns, so unreadable text always fails."""
     forum = Forum.load(spark, folder)
-    check_statuses(forum.likes)
+    S.check_store(forum)
     return typed_likes(forum.stored("question_likes")).select("id", "user_id", "like_status", "question_id")
 
 
@@ -104,6 +104,7 @@ def ingest_forum_snapshot(spark: SparkSession, folder: str, root: str | None = N
     S.refuse_input_overlap(root, folder)
     run_id = S.new_run_id()
     forum = Forum.load(spark, folder)
+    S.check_store(forum)
     clean_paths, quarantine_paths = {}, {}
     for table in STORE_TABLES:
         clean, quarantined = S.ingest_table(forum.table(table.name), table)

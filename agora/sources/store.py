@@ -9,7 +9,7 @@ nulls.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,43 +85,49 @@ def check_statuses(likes: DataFrame) -> None:
     typed_likes(likes).agg(F.max("like_status")).collect()
 
 
-@dataclass(frozen=True)
 class Forum:
-    """The five store tables plus the two pending-write tables, as raw exports."""
+    """The five store tables plus the two pending-write tables, as raw exports.
 
-    users: DataFrame
-    questions: DataFrame
-    follows: DataFrame
-    replies: DataFrame
-    likes: DataFrame
-    user_changes: DataFrame | None = None
-    submissions: DataFrame | None = None
+    A table is opened and its schema checked when a job first uses it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, with_batches: bool = False) -> Forum:
-        kw = {}
-        if with_batches:
-            kw = dict(
-                user_changes=read_raw(spark, folder, USER_CHANGES),
-                submissions=read_raw(spark, folder, QUESTION_SUBMISSIONS),
-            )
-        return cls(
-            users=read_raw(spark, folder, USERS),
-            questions=read_raw(spark, folder, QUESTIONS),
-            follows=read_raw(spark, folder, QUESTION_FOLLOWS),
-            replies=read_raw(spark, folder, REPLIES),
-            likes=read_raw(spark, folder, QUESTION_LIKES),
-            **kw,
-        )
+    def load(cls, spark: SparkSession, folder: str) -> Forum:
+        return cls(spark, folder)
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, USERS)
+
+    @cached_property
+    def questions(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, QUESTIONS)
+
+    @cached_property
+    def follows(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, QUESTION_FOLLOWS)
+
+    @cached_property
+    def replies(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, REPLIES)
+
+    @cached_property
+    def likes(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, QUESTION_LIKES)
+
+    @cached_property
+    def user_changes(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, USER_CHANGES)
+
+    @cached_property
+    def submissions(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, QUESTION_SUBMISSIONS)
 
     def table(self, name: str) -> DataFrame:
-        return {
-            "users": self.users,
-            "questions": self.questions,
-            "question_follows": self.follows,
-            "replies": self.replies,
-            "question_likes": self.likes,
-        }[name]
+        return getattr(self, name.removeprefix("question_"))
 
     def stored(self, name: str) -> DataFrame:
         """A table as the store holds it: copies sharing an id appear once."""

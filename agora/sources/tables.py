@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from agora.schema import STORE_TABLES, TableSpec, typed_struct
 from agora.session import cut_lineage
-from agora.sources.store import Forum, once_per_id, typed_likes
+from agora.sources.store import Forum, check_statuses, once_per_id, typed_likes
 
 
 def new_run_id() -> str:
@@ -90,8 +90,16 @@ def typed_store_table(forum: Forum, table: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in typed_struct(table).fields])
 
 
+def check_store(forum: Forum) -> None:
+    """Fail before anything is written if a table lacks a declared column or a like status is unreadable."""
+    for table in STORE_TABLES:
+        forum.table(table.name)
+    check_statuses(forum.likes)
+
+
 def persist_store(forum: Forum, root: str, run_id: str | None = None) -> dict[str, str]:
     """Write the five typed store tables under `root`; return table -> run path."""
+    check_store(forum)
     run_id = run_id or new_run_id()
     return {t.name: write_run(typed_store_table(forum, t), f"{root}/{t.name}", run_id) for t in STORE_TABLES}
 

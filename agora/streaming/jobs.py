@@ -9,7 +9,9 @@ last committed micro-batch and counts no row twice:
   across the cluster;
 * append-only results go to the Parquet file sink, whose own commit log
   makes each micro-batch's files visible exactly once;
-* tables that change (counts, rankings, upserted users) are published by
+* pending writes (user changes, submitted questions) are only staged; a
+  separate step applies them when a run has read all that has arrived;
+* tables that change (counts, rankings) are published by
   `foreachBatch` as one new complete snapshot folder per micro-batch under
   `<output>/<table>/run=e<epoch>-<random>`; nothing is overwritten, readers
   take the newest complete snapshot, and re-running a micro-batch after a
@@ -32,7 +34,10 @@ from agora.operators import batches as B
 from agora.operators.ordering import top_n
 from agora.schema import QUESTION_FOLLOWS, QUESTION_LIKES, QUESTION_SUBMISSIONS, REPLIES, USER_CHANGES, TableSpec
 from agora.sources import tables as S
-from agora.sources.store import once_per_id
+
+
+# Files read in one micro-batch; each batch publishes a result, so few large ones cost less.
+FILES_PER_TRIGGER = 1000
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -48,7 +53,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def read_stream(spark: SparkSession, path: str, table: TableSpec, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: TableSpec, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Rows of `table` arriving as Parquet files under `path`, declared schema."""
     return (
         spark.readStream.schema(table.struct())
@@ -77,21 +82,22 @@ def _start(df: DataFrame, output: str, name: str, mode: str, writer, trigger_onc
     return w.foreachBatch(writer).start()
 
 
-def like_counts(spark: SparkSession, source: str, output: str, available_now: bool = True) -> StreamingQuery:
+def like_counts(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running like-record counts per question_id; re-delivered rows count once.
     Publishes `<output>/like_counts` (question_id, num_likes) after every batch."""
-    likes = read_stream(spark, source, QUESTION_LIKES).dropDuplicates(["id"])
+    likes = read_stream(spark, source, QUESTION_LIKES, files_per_trigger).dropDuplicates(["id"])
     counts = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
     return _start(counts, output, "like_counts", "complete",
                   _snapshot_writer(output, "like_counts", lambda b: b), available_now)
 
 
 def most_followed(
-    spark: SparkSession, source: str, questions: DataFrame, output: str, n: int = 10, available_now: bool = True
+    spark: SparkSession, source: str, questions: DataFrame, output: str, n: int = 10, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Maintains the most-followed ranking over arriving follow rows; publishes
     `<output>/most_followed` (rank, id, title, body, user_id, num_follows)."""
-    follows = read_stream(spark, source, QUESTION_FOLLOWS).dropDuplicates(["id"])
+    follows = read_stream(spark, source, QUESTION_FOLLOWS, files_per_trigger).dropDuplicates(["id"])
     counts = follows.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_follows"))
 
     def ranking(batch: DataFrame) -> DataFrame:
@@ -105,10 +111,10 @@ def most_followed(
                   _snapshot_writer(output, "most_followed", ranking), available_now)
 
 
-def reply_counts(spark: SparkSession, source: str, output: str, available_now: bool = True) -> StreamingQuery:
+def reply_counts(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running (question_id, num_replies, num_top_level, last_reply_id) over
     arriving replies; publishes `<output>/reply_counts`."""
-    replies = read_stream(spark, source, REPLIES).dropDuplicates(["id"])
+    replies = read_stream(spark, source, REPLIES, files_per_trigger).dropDuplicates(["id"])
     counts = replies.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("num_replies"),
         F.sum(F.when(F.col("parent_id").isNull(), 1).otherwise(0)).cast("long").alias("num_top_level"),
@@ -118,10 +124,10 @@ def reply_counts(spark: SparkSession, source: str, output: str, available_now: b
                   _snapshot_writer(output, "reply_counts", lambda b: b), available_now)
 
 
-def follow_dedup(spark: SparkSession, source: str, output: str, available_now: bool = True) -> StreamingQuery:
+def follow_dedup(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Appends each follow id once to the Parquet table `<output>/follows`;
     later copies of an id, however late, are dropped by the id state."""
-    follows = read_stream(spark, source, QUESTION_FOLLOWS).dropDuplicates(["id"])
+    follows = read_stream(spark, source, QUESTION_FOLLOWS, files_per_trigger).dropDuplicates(["id"])
     w = (
         follows.writeStream.outputMode("append")
         .format("parquet")
@@ -131,66 +137,58 @@ def follow_dedup(spark: SparkSession, source: str, output: str, available_now: b
     return w.start(f"{output}/follows")
 
 
-def _staged(spark: SparkSession, output: str, name: str, key: str) -> DataFrame | None:
-    runs = S.complete_runs(spark, f"{output}/{name}")
-    if not runs:
-        return None
-    return once_per_id(spark.read.parquet(*runs)).dropDuplicates([key])
-
-
-def apply_user_changes(
-    spark: SparkSession, source: str, users: DataFrame, output: str, available_now: bool = True
+def stage_rows(
+    spark: SparkSession, source: str, table: TableSpec, output: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
-    """Applies arriving user change rows to `users`.
-
-    Each micro-batch is staged (a new run folder); then the overlay of
-    changed and new user rows is recomputed from the base table and every
-    staged change with the batch rules (`batches.user_overlay`) and
-    published with the rejected and applied batches. The overlay is as small
-    as the changes; `users_after_changes` lays the newest one over the base
-    table. A batch is applied whole, as all of its rows seen so far; after
-    the last row the result equals the batch upsert. Recomputing from the
-    base, never from a previous result, is what makes a re-run batch
-    harmless.
-    """
-    changes = read_stream(spark, source, USER_CHANGES)
+    """Stores arriving rows of a pending-write table under `<output>/staged`.
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        tag = f"e{epoch:020d}-{uuid.uuid4().hex[:8]}"
-        S.write_run(batch, f"{output}/staged_changes", tag)
-        staged = _staged(spark, output, "staged_changes", "change_id")
-        S.write_run(B.change_rejections(staged), f"{output}/rejected_batches", tag)
-        S.write_run(B.applied_batches(staged), f"{output}/applied_batches", tag)
-        S.write_run(B.user_overlay(users, staged), f"{output}/user_overlay", tag)
+    Nothing is applied yet: a batch of writes may be spread over many files,
+    and half of one must not be published. `publish_user_changes` and
+    `publish_submissions` apply what is staged, once a run has read all that
+    has arrived. A micro-batch repeated after a stop stages its rows again;
+    the copies are dropped when they are applied.
+    """
+    def stage(batch: DataFrame, epoch: int) -> None:
+        S.write_run(batch, f"{output}/staged", f"e{epoch:020d}-{uuid.uuid4().hex[:8]}")
 
-    w = changes.writeStream.option("checkpointLocation", f"{output}/_checkpoints/user_changes")
+    w = read_stream(spark, source, table, files_per_trigger).writeStream
+    w = w.option("checkpointLocation", f"{output}/_checkpoints/staged")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(apply).start()
+    return w.foreachBatch(stage).start()
 
 
-def users_after_changes(spark: SparkSession, users: DataFrame, output: str) -> DataFrame:
-    """The users table with the newest published overlay of `apply_user_changes`."""
-    return B.apply_overlay(users, S.read_latest(spark, f"{output}/user_overlay"))
+def _staged(spark: SparkSession, output: str, table: TableSpec) -> DataFrame:
+    """All staged rows, each once."""
+    runs = S.complete_runs(spark, f"{output}/staged")
+    rows = spark.read.parquet(*runs) if runs else spark.createDataFrame([], table.struct())
+    return rows.dropDuplicates([table.column_names[0]])
 
 
-def question_submissions(
-    spark: SparkSession, source: str, questions: DataFrame, users: DataFrame, output: str, available_now: bool = True
-) -> StreamingQuery:
-    """Appends arriving submitted questions with resolved authors.
+def publish_user_changes(spark: SparkSession, users: DataFrame, output: str) -> None:
+    """Applies all staged user changes to `users`, each batch whole or not at all.
 
-    Like `apply_user_changes`: each micro-batch is staged, then the accepted
-    rows (with ids) and the quarantined rejected rows are recomputed from all
-    staged submissions and published as new snapshots.
+    Publishes the rejected and applied batches, then the overlay of changed
+    and new users, which is as small as the changes; `users_after_changes`
+    lays it over the base table. It is computed from the base table, never
+    from an earlier overlay, so running it again changes nothing.
     """
-    subs = read_stream(spark, source, QUESTION_SUBMISSIONS)
+    staged = _staged(spark, output, USER_CHANGES)
+    run_id = S.new_run_id()
+    S.write_run(B.change_rejections(staged), f"{output}/rejected_batches", run_id)
+    S.write_run(B.applied_batches(staged), f"{output}/applied_batches", run_id)
+    S.write_run(B.user_overlay(users, staged), f"{output}/user_overlay", run_id)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        tag = f"e{epoch:020d}-{uuid.uuid4().hex[:8]}"
-        S.write_run(batch, f"{output}/staged_submissions", tag)
-        staged = _staged(spark, output, "staged_submissions", "submission_id")
-        S.write_run(B.submission_rejections(users, staged), f"{output}/quarantine", tag)
-        S.write_run(B.inserted_questions(questions, users, staged), f"{output}/questions_appended", tag)
 
-    w = subs.writeStream.option("checkpointLocation", f"{output}/_checkpoints/submissions")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(apply).start()
+def users_after_changes(spark: SparkSession, users: DataFrame, output: str) -> DataFrame:
+    """The users table with the newest overlay of `publish_user_changes`."""
+    return B.apply_overlay(users, S.read_latest(spark, f"{output}/user_overlay"))
+
+
+def publish_submissions(spark: SparkSession, questions: DataFrame, users: DataFrame, output: str) -> None:
+    """Publishes the staged questions of accepted batches with their ids and
+    authors, and the rows of rejected batches as a quarantine."""
+    staged = _staged(spark, output, QUESTION_SUBMISSIONS)
+    run_id = S.new_run_id()
+    S.write_run(B.submission_rejections(users, staged), f"{output}/quarantine", run_id)
+    S.write_run(B.inserted_questions(questions, users, staged), f"{output}/questions_appended", run_id)

@@ -53,7 +53,7 @@ def forum_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def forum(spark, forum_dir):
-    return Forum.load(spark, forum_dir, with_batches=True)
+    return Forum.load(spark, forum_dir)
 
 
 def ids(df, col="id"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import batches as B
 from agora.operators import rankings as R
-from agora.schema import QUESTION_FOLLOWS, QUESTION_LIKES, REPLIES, USER_CHANGES
+from agora.schema import QUESTION_FOLLOWS, QUESTION_LIKES, QUESTION_SUBMISSIONS, REPLIES, USER_CHANGES
 from agora.sources import tables as S
 from agora.sources.store import Forum, once_per_id, read_raw
 from agora.streaming import jobs
@@ -86,8 +86,21 @@ def test_reply_counts_stream(spark, small, scratch):
 
 
 def test_user_changes_stream_equals_batch_upsert(spark, small, scratch):
-    f = Forum.load(spark, small, with_batches=True)
-    source = deliver(increments(read_raw(spark, small, USER_CHANGES), parts=3), f"{scratch}/in")
-    jobs.run_to_end(jobs.apply_user_changes(spark, source, f.users, f"{scratch}/out"))
+    f = Forum.load(spark, small)
+    chunks = increments(read_raw(spark, small, USER_CHANGES), parts=3)
+    source = deliver(chunks[:1], f"{scratch}/in")
+    jobs.run_to_end(jobs.stage_rows(spark, source, USER_CHANGES, f"{scratch}/out"))
+    deliver(chunks[1:], source, first=1)  # the stream restarts where it stopped
+    jobs.run_to_end(jobs.stage_rows(spark, source, USER_CHANGES, f"{scratch}/out", files_per_trigger=1))
+    jobs.publish_user_changes(spark, f.users, f"{scratch}/out")
     got = rows_of(jobs.users_after_changes(spark, f.users, f"{scratch}/out"))
     assert got == rows_of(B.saved_users(f.users, f.user_changes))
+
+
+def test_submissions_in_several_files_equal_the_batch_insert(spark, small, scratch):
+    f = Forum.load(spark, small)
+    source = deliver(increments(f.submissions, parts=3, redeliver_fraction=0.3), f"{scratch}/in")
+    jobs.run_to_end(jobs.stage_rows(spark, source, QUESTION_SUBMISSIONS, f"{scratch}/out", files_per_trigger=1))
+    jobs.publish_submissions(spark, f.questions, f.users, f"{scratch}/out")
+    got = rows_of(S.read_latest(spark, f"{scratch}/out/questions_appended"))
+    assert got == rows_of(B.inserted_questions(f.questions, f.users, f.submissions))

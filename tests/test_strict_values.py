@@ -4,7 +4,9 @@ import pytest
 
 from agora.operators import quality
 from agora.operators.threads import thread_order
-from agora.plans.tables import load_typed
+from agora.plans.lookups import where_equals
+from agora.plans.tables import ingest_forum_snapshot, load_typed
+from agora.sources.tables import complete_runs
 from tests.conftest import write_tables
 
 TABLES = {
@@ -30,3 +32,15 @@ def test_thread_order_keeps_replies_with_ids_beyond_doubles(spark):
     rows = [(big + 1, 5, None, 1, "a"), (big + 2, 5, big + 1, 1, "b"), (big + 3, 5, big + 2, 1, "c"), (big + 5, 5, None, 1, "d")]
     replies = spark.createDataFrame(rows, "id long, question_id long, parent_id long, user_id long, body string")
     assert {r["id"] for r in thread_order(replies, 5).collect()} == {r[0] for r in rows}
+
+
+def test_nothing_is_stored_if_a_status_is_unreadable(spark, scratch):
+    with pytest.raises(Exception, match="yes|boolean|BOOLEAN"):
+        ingest_forum_snapshot(spark, write_tables(spark, f"{scratch}/in", TABLES), f"{scratch}/out")
+    assert complete_runs(spark, f"{scratch}/out/clean/users") == []
+
+
+def test_likes_are_found_by_a_true_status(spark, scratch):
+    likes = {"question_likes": [(1, 1, "true", 5), (2, 9, "F", 5), (3, 9, " T", 5)]}
+    found = where_equals(spark, write_tables(spark, scratch, TABLES | likes), "question_likes", {"like_status": True})
+    assert {r["id"] for r in found.collect()} == {1, 3}
