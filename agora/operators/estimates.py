@@ -46,7 +46,8 @@ def heavy_followed_questions(follows: DataFrame, share: float = 0.01, slack: flo
     threshold = total * F.lit(share - slack)
     raw = follows.groupBy("question_id").agg(F.count(F.lit(1)).alias("__raw"))
     candidates = raw.where(F.col("__raw") >= threshold).select(F.col("question_id").alias("__q"))
-    rows = follows.select("id", "question_id").join(candidates, F.col("question_id") == F.col("__q"), "left_semi")
+    # Each candidate holds nearly 1/100 of the rows, so there are few: safe to broadcast.
+    rows = follows.select("id", "question_id").join(F.broadcast(candidates), F.col("question_id") == F.col("__q"), "left_semi")
     exact = once_per_id(rows).groupBy("question_id").agg(F.count(F.lit(1)).alias("est_follows"))
     return exact.where(F.col("est_follows") >= threshold)
 

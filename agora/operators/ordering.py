@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.operators.skew import join_to_one
 from agora.session import cut_lineage
 
 # Up to this many rows a ranking is taken with a distributed top-n
@@ -52,7 +53,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: Column | i
 
 
 # Spark limits each group to k rows inside every map task (WindowGroupLimit)
-# when k is at most this; beyond it a group would reach its task whole.
+# when k is at most this; beyond it a group would reach its task whole, so
+# all rows are numbered across groups instead.
 GROUP_LIMIT_MAX_K = 1000
 
 
@@ -63,10 +65,18 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank
     Written as row_number() over the group filtered to <= k, which Spark
     plans with a partial per-group limit before the shuffle: every map task
     forwards at most k rows of a group, so even a group holding a third of
-    all rows reaches its final task as at most k rows per map task.
+    all rows reaches its final task as at most k rows per map task. For a k
+    above GROUP_LIMIT_MAX_K rows are numbered in one order over all groups,
+    and a row's rank is its distance from the first of its group.
     """
-    if not 0 < k <= GROUP_LIMIT_MAX_K:
-        raise ValueError(f"k must be between 1 and {GROUP_LIMIT_MAX_K}")
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    if k > GROUP_LIMIT_MAX_K:
+        numbered = number_rows(df, [F.asc(group), *order], "__number")
+        starts = numbered.groupBy(F.col(group).alias("__group")).agg(F.min("__number").alias("__start"))
+        ranked = join_to_one(numbered, starts, group, "__group", salt_by=["__number"])
+        ranked = ranked.withColumn(rank_name, (F.col("__number") - F.col("__start") + 1).cast("int"))
+        return ranked.where(F.col(rank_name) <= k).drop("__number", "__group", "__start")
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 

@@ -21,50 +21,63 @@ from agora.schema import NAME_MAX_LENGTH, STORE_TABLES, TableSpec
 from agora.session import cut_lineage
 from agora.sources.store import check_statuses, once_per_id
 
-REPORT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
-
-
-def _row(table: str, rule: str, column: str, violations) -> list:
-    return [F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-            F.coalesce(violations, F.lit(0)).cast("long").alias("violations")]
 
+def _report(counts: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """One report row per (table, rule, column); `counts` is one row with the violations as columns v0, v1, ..."""
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+            F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("long").alias("violations"),
+        )
+        for i, (table, rule, column) in enumerate(rules)
+    ]
+    return counts.select(F.inline(F.array(*entries)))
 
-def _primary_key(df: DataFrame, table: TableSpec) -> DataFrame:
-    """Rows whose id is null or shared with another row (copies included)."""
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
-    bad = F.when(F.col("id").isNull() | (F.col("__n") > 1), F.col("__n")).otherwise(0)
-    return per_id.agg(F.sum(bad).alias("__v")).select(*_row(table.name, "primary_key", "id", F.col("__v")))
 
+def _row_checks(df: DataFrame, table: TableSpec) -> DataFrame:
+    """Key, not-null and length checks of one table, in a single scan.
 
-def _column_checks(df: DataFrame, table: TableSpec) -> DataFrame:
-    """Not-null and length checks of one table, in a single pass."""
+    Rows whose id is null or shared with another row (copies included) violate the key.
+    """
     checks = [("not_null", c, F.col(c).isNull()) for c in table.not_null if c != table.key]
     checks += [("max_length", c, F.length(c) > NAME_MAX_LENGTH) for c in table.length_limited]
-    aggs = [F.sum(F.when(cond, 1).otherwise(0)).alias(f"__{i}") for i, (_, _, cond) in enumerate(checks)]
-    counts = df.agg(*aggs)
-    rows = [counts.select(*_row(table.name, rule, col, F.col(f"__{i}"))) for i, (rule, col, _) in enumerate(checks)]
-    return reduce(DataFrame.unionByName, rows)
+    per_id = df.groupBy("id").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks, 1)]
+    )
+    bad_key = F.when(F.col("id").isNull() | (F.col("__n") > 1), F.col("__n"))
+    counts = per_id.agg(F.sum(bad_key).alias("v0"), *[F.sum(f"v{i}").alias(f"v{i}") for i in range(1, len(checks) + 1)])
+    return _report(counts, [(table.name, "primary_key", "id")] + [(table.name, rule, c) for rule, c, _ in checks])
 
 
-def _foreign_key(df: DataFrame, table: TableSpec, column: str, target: DataFrame) -> DataFrame:
-    """Rows whose non-null `column` matches no id of `target`."""
-    per_value = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    missing = per_value.join(target.select(F.col("id").alias("__tid")), F.col(column) == F.col("__tid"), "left_anti")
-    return missing.agg(F.sum("__n").alias("__v")).select(*_row(table.name, "foreign_key", column, F.col("__v")))
+def _foreign_key_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose non-null foreign key matches no id of its target, for all tables in one comparison."""
+    keys = [(table, fk) for table in STORE_TABLES for fk in table.foreign_keys]
+    values = []
+    for table in STORE_TABLES:
+        own = [
+            F.struct(F.lit(i).alias("__rule"), F.lit(fk.target).alias("__to"), F.col(fk.column).alias("__value"))
+            for i, (t, fk) in enumerate(keys) if t is table
+        ]
+        if own:
+            values.append(tables[table.name].select(F.inline(F.array(*own))))
+    counted = (
+        reduce(DataFrame.unionByName, values).where(F.col("__value").isNotNull())
+        .groupBy("__rule", "__to", "__value").agg(F.count(F.lit(1)).alias("__n"))
+    )
+    ids = reduce(DataFrame.unionByName, [
+        tables[name].select(F.lit(name).alias("__table"), "id") for name in sorted({fk.target for _, fk in keys})
+    ])
+    # An outer join, since Spark would move an anti join below the counting and repeat it for every table.
+    joined = counted.join(ids, (F.col("__to") == F.col("__table")) & (F.col("__value") == F.col("id")), "left")
+    counts = joined.where(F.col("id").isNull()).agg(*[F.sum(F.when(F.col("__rule") == i, F.col("__n"))).alias(f"v{i}") for i in range(len(keys))])
+    return _report(counts, [(table.name, "foreign_key", fk.column) for table, fk in keys])
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, column_name, violations) for every declared rule of
     the five store tables, zeros included, over raw rows (copies counted)."""
-    parts = []
-    for table in STORE_TABLES:
-        df = tables[table.name]
-        parts.append(_primary_key(df, table))
-        parts.append(_column_checks(df, table))
-    for table in STORE_TABLES:
-        for fk in table.foreign_keys:
-            parts.append(_foreign_key(tables[table.name], table, fk.column, tables[fk.target]))
-    return reduce(DataFrame.unionByName, parts)
+    parts = [_row_checks(tables[table.name], table) for table in STORE_TABLES]
+    return reduce(DataFrame.unionByName, [*parts, _foreign_key_checks(tables)])
 
 
 def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.operators.metrics import author_karma_parts, edge_counts
 from agora.operators.ordering import TOP_N_MERGE_LIMIT, top_n
+from agora.operators.skew import join_to_one
 
 
 def _attach(ranked: DataFrame, rows: DataFrame, key: str, n: int) -> DataFrame:
@@ -66,10 +67,10 @@ def most_active_likers(questions: DataFrame, likes: DataFrame, n: int = 10) -> D
         edge_counts(likes.select("id", F.struct("user_id", "question_id").alias("__pair")), "__pair", "__n")
         .select("__pair.user_id", "__pair.question_id", "__n")
     )
-    # Pairs are pre-aggregated, so the semi-join sees each pair once however
-    # many likes a hot question has.
-    existing = per_pair.join(
-        questions.select(F.col("id").alias("__qid")), F.col("question_id") == F.col("__qid"), "left_semi"
+    # A popular question has a pair for nearly every one of its likes, so its pairs are split.
+    existing = join_to_one(
+        per_pair, questions.select(F.col("id").alias("__qid")), "question_id", "__qid", "left_semi",
+        salt_by=["user_id"], hot_source=likes.select("question_id"),
     )
     per_liker = existing.groupBy(F.col("user_id").alias("liker_id")).agg(
         F.sum("__n").cast("long").alias("num_likes"), F.min("question_id").alias("__first")

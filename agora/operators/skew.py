@@ -7,18 +7,19 @@ partially aggregated count over the key column, spreads each hot key's rows
 over several salted sub-keys, and copies the matching row of the other side
 (which holds at most one row per key) once per sub-key. The hot-key table is
 broadcast: it has at most `max_hot_keys` rows by construction, whatever the
-data size. Cold keys join exactly as before, with salt 0.
+data size. The more shuffle partitions a job has, the smaller a key may be and
+still be split. Cold keys join exactly as before, with salt 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least 1/MAX_HOT_KEYS of the rows, so at most
-# MAX_HOT_KEYS keys qualify. Each hot key is cut into pieces of about
-# total/MAX_HOT_KEYS rows.
-MAX_HOT_KEYS = 1000
+# A key is hot when it holds at least 1/n of the rows, so at most n keys qualify,
+# and is cut into pieces of about total/n rows. n is the number of shuffle
+# partitions, or this where that is larger.
+LEAST_HOT_KEYS = 1000
 # Keys with fewer rows than this are never split: a task handles them easily.
 MIN_HOT_ROWS = 200_000
 
@@ -27,15 +28,20 @@ _SPLITS = "__splits"
 _SALT = "__salt"
 
 
+def _hot_key_limit(spark: SparkSession) -> int:
+    return max(LEAST_HOT_KEYS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    max_hot_keys: int | None = None,
     min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """(key, splits) for every key holding >= 1/max_hot_keys of `df`'s rows and
     at least `min_rows` rows; at most `max_hot_keys` rows, so safe to broadcast.
     `splits` is how many pieces the key's rows are cut into."""
+    max_hot_keys = max_hot_keys or _hot_key_limit(df.sparkSession)
     total = df.select(F.count(F.lit(1))).scalar()
     piece = F.greatest(total / F.lit(max_hot_keys), F.lit(1.0))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
@@ -56,7 +62,7 @@ def join_to_one(
     one_key: str,
     how: str = "inner",
     salt_by: list[str] | None = None,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    max_hot_keys: int | None = None,
     min_rows: int = MIN_HOT_ROWS,
     hot_source: DataFrame | None = None,
     rows_hint: int | None = None,

@@ -96,9 +96,9 @@ def ingest_forum_snapshot(spark: SparkSession, folder: str, root: str | None = N
     """Load a raw export, store clean typed tables and a quarantine with
     reasons under `root`, and report counts per table.
 
-    Every output is a new complete run; a rerun after a stop at any point
-    writes a fresh complete run and readers never see a partial one, so
-    nothing is stored twice.
+    The clean tables become current together, once all are written
+    (`sources.tables.read_store` on `<root>/clean`). A rerun after a stop at
+    any point writes a fresh store, so nothing is stored twice.
     """
     root = root or fresh_output_dir(spark, "ingest")
     S.refuse_input_overlap(root, folder)
@@ -112,6 +112,7 @@ def ingest_forum_snapshot(spark: SparkSession, folder: str, root: str | None = N
             clean = typed_likes(clean)
         clean_paths[table.name] = S.write_run(clean, f"{root}/clean/{table.name}", run_id)
         quarantine_paths[table.name] = S.write_run(quarantined, f"{root}/quarantine/{table.name}", run_id)
+    S.publish_store(spark, f"{root}/clean", run_id)
     dangling = _dangling_rows(spark, clean_paths)
     metrics = ["rows_read", "rows_written", "rows_quarantined", "dangling_refs"]
 

@@ -9,10 +9,13 @@ nulls.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agora.functions.booleans import boolean_text
 from agora.schema import (
@@ -59,6 +62,36 @@ def read_raw(spark: SparkSession, folder: str, table: TableSpec | str, fmt: str
     return spark.read.format(fmt).schema(table.struct()).load(path).select(*table.column_names)
 
 
+# Stand-ins for a column that a part file lacks. They sort before and after all real
+# values, so the scan that looks for them skips every file that has the column.
+_ABSENT = {T.LongType(): -(2**63) + 1, T.StringType(): "\U0010ffff"}
+
+
+def check_part_files(spark: SparkSession, folder: str, table: TableSpec) -> None:
+    """Raise SchemaMismatch unless every part file of a table has the declared columns and types.
+
+    Spark merges the schemas of all files, which finds differing types. A
+    column that only some files lack would read as null there, so it is read
+    with a default value instead, and any row with that value tells on its file.
+    """
+    path = table_path(folder, table)
+    try:
+        check_schema(spark.read.option("mergeSchema", True).parquet(path), table)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{table.name}: part files differ in the type of a column") from error
+    fields = [
+        T.StructField(c, t, True, {"EXISTS_DEFAULT": f"'{_ABSENT[t]}'" if t == T.StringType() else f"{_ABSENT[t]}L"})
+        for c, t in table.columns
+    ]
+    rows = spark.read.schema(T.StructType(fields)).parquet(path)
+    found = [rows.where(F.col(c) == F.lit(_ABSENT[t])).select(F.lit(c).alias("column")).limit(1) for c, t in table.columns]
+    absent = [r["column"] for r in reduce(DataFrame.unionByName, found).collect()]
+    if absent:
+        raise SchemaMismatch(f"{table.name}: some part files lack {', '.join(absent)}")
+
+
 def once_per_id(df: DataFrame) -> DataFrame:
     """Keep one row of each group of exact copies.
 
@@ -126,6 +159,10 @@ class Forum:
     def submissions(self) -> DataFrame:
         return read_raw(self._spark, self._folder, QUESTION_SUBMISSIONS)
 
+    def check_files(self, table: TableSpec) -> None:
+        """Fail unless every part file of a table is as declared."""
+        check_part_files(self._spark, self._folder, table)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name.removeprefix("question_"))
 

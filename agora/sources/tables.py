@@ -91,17 +91,34 @@ def typed_store_table(forum: Forum, table: TableSpec) -> DataFrame:
 
 
 def check_store(forum: Forum) -> None:
-    """Fail before anything is written if a table lacks a declared column or a like status is unreadable."""
+    """Fail before anything is written if a part file lacks a declared column or a like status is unreadable."""
     for table in STORE_TABLES:
-        forum.table(table.name)
+        forum.check_files(table)
     check_statuses(forum.likes)
 
 
+def publish_store(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make the tables written under `root` as `run_id` the current store, all at once."""
+    names = spark.createDataFrame([(t.name,) for t in STORE_TABLES], "table_name string")
+    write_run(names.coalesce(1), f"{root}/published", run_id)
+
+
+def read_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five tables of the newest published store; a store written only in part is never seen."""
+    record = latest_run(spark, f"{root}/published")
+    if record is None:
+        raise FileNotFoundError(f"no published store under {root}")
+    run = record.rsplit("/", 1)[1]
+    return {t.name: spark.read.parquet(f"{root}/{t.name}/{run}") for t in STORE_TABLES}
+
+
 def persist_store(forum: Forum, root: str, run_id: str | None = None) -> dict[str, str]:
-    """Write the five typed store tables under `root`; return table -> run path."""
+    """Write the five typed store tables under `root` and publish them together; return table -> run path."""
     check_store(forum)
     run_id = run_id or new_run_id()
-    return {t.name: write_run(typed_store_table(forum, t), f"{root}/{t.name}", run_id) for t in STORE_TABLES}
+    paths = {t.name: write_run(typed_store_table(forum, t), f"{root}/{t.name}", run_id) for t in STORE_TABLES}
+    publish_store(forum.users.sparkSession, root, run_id)
+    return paths
 
 
 def describe_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -131,29 +148,34 @@ def describe_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def ingest_table(df: DataFrame, table: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Split one raw table into (clean, quarantine).
 
-    Distinct rows are counted first, so exact copies collapse in map-side
-    partial aggregation, however many there are of one id. An id with one
-    distinct row is stored once; rows with a null id, a null in a not-null
-    column, or an id with differing rows go to the quarantine with a reason,
-    each raw row as often as it was read.
+    An id with one distinct row is stored once; rows with a null id, a null in
+    a not-null column, or an id with differing rows go to the quarantine with
+    a reason, each raw row as often as it was read. Repeated ids are found on
+    the id column alone, and only their rows are compared as a whole, so most
+    texts go from the export to the clean table without a shuffle.
     """
     cols = table.column_names
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    per_id = variants.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("__id")).agg(
-        F.count(F.lit(1)).alias("__variants")
+    repeated = cut_lineage(
+        df.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("__id"))
+        .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__id")
     )
     missing = [F.col(c).isNull() for c in table.not_null if c != "id"]
     any_missing = reduce(lambda a, b: a | b, missing) if missing else F.lit(False)
+    incomplete = F.when(F.col("id").isNull(), F.lit("null_id")).when(any_missing, F.lit("null_in_not_null_column"))
+    same_id = F.col("id") == F.col("__id")
+    single = df.join(repeated, same_id, "left_anti").withColumn("reason", incomplete)
+
+    variants = df.join(repeated, same_id, "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    per_id = variants.groupBy(F.col("id").alias("__id")).agg(F.count(F.lit(1)).alias("__variants"))
     # Written once; the clean table and the quarantine are two cheap filters of it.
-    tagged = cut_lineage(variants.join(per_id, F.col("id") == F.col("__id"), "left").withColumn(
-        "reason",
-        F.when(F.col("id").isNull(), F.lit("null_id"))
-        .when(F.col("__variants") > 1, F.lit("conflicting_copies"))
-        .when(any_missing, F.lit("null_in_not_null_column")),
+    shared = cut_lineage(variants.join(per_id, same_id).withColumn(
+        "reason", F.when(F.col("__variants") > 1, F.lit("conflicting_copies")).otherwise(incomplete)
     ))
-    clean = tagged.where(F.col("reason").isNull()).select(*cols)
-    quarantined = (
-        tagged.where(F.col("reason").isNotNull())
+    clean = single.where(F.col("reason").isNull()).select(*cols).unionByName(
+        shared.where(F.col("reason").isNull()).select(*cols)
+    )
+    quarantined = single.where(F.col("reason").isNotNull()).select(*cols, "reason").unionByName(
+        shared.where(F.col("reason").isNotNull())
         .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__n").cast("int"))))
         .select(*cols, "reason")
     )

@@ -59,6 +59,25 @@ def test_top_k_per_group_matches_sorting(spark):
     assert got == sorted(want)
 
 
+def test_smaller_keys_are_split_when_there_are_more_partitions(spark):
+    # Key 0 holds 1/1600 of the rows; every other key is unique.
+    df = spark.range(8000).select(F.when(F.col("id") < 5, 0).otherwise(F.col("id")).alias("k"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert hot_keys(df, "k", min_rows=1).collect() == []
+    spark.conf.set("spark.sql.shuffle.partitions", "4000")
+    try:
+        hot = hot_keys(df, "k", min_rows=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r[0] for r in hot.collect()] == [0]
+
+
+def test_top_k_beyond_the_group_limit(spark):
+    df = spark.range(6000).select((F.col("id") % 2).alias("g"), "id")
+    got = top_k_per_group(df, "g", [F.desc("id")], 2000).collect()
+    assert sorted((r.g, r["rank"], r.id) for r in got) == [(g, i + 1, 5998 + g - 2 * i) for g in (0, 1) for i in range(2000)]
+
+
 def test_top_n_without_limit_numbers_everything(spark):
     df = spark.range(0, 300).select((F.col("id") % 10).alias("g"), "id")
     ranked = top_n(df, [F.desc("g"), F.asc("id")], -1).collect()

@@ -5,7 +5,10 @@ import pytest
 from agora.operators import quality
 from agora.operators.threads import thread_order
 from agora.plans.lookups import where_equals
-from agora.plans.tables import ingest_forum_snapshot, load_typed
+from agora.plans.reports import check_constraints
+from agora.plans.tables import create_tables, ingest_forum_snapshot, load_typed
+from agora.sources import tables as S
+from agora.sources.store import SchemaMismatch
 from agora.sources.tables import complete_runs
 from tests.conftest import write_tables
 
@@ -44,3 +47,38 @@ def test_likes_are_found_by_a_true_status(spark, scratch):
     likes = {"question_likes": [(1, 1, "true", 5), (2, 9, "F", 5), (3, 9, " T", 5)]}
     found = where_equals(spark, write_tables(spark, scratch, TABLES | likes), "question_likes", {"like_status": True})
     assert {r["id"] for r in found.collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("rows, schema", [([(2, "c")], "id long, fname string"), ([("2", "c", "d")], "id string, fname string, lname string")])
+def test_load_fails_if_one_part_file_differs(spark, scratch, rows, schema):
+    good = {"question_likes": [(1, 1, "true", 5)], "users": [(1, "a", None)]}
+    folder = write_tables(spark, scratch, TABLES | good)
+    assert load_typed(spark, folder).count() == 1
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/users.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_typed(spark, folder)
+
+
+def test_a_store_is_seen_only_when_complete(spark, scratch, monkeypatch):
+    folder = write_tables(spark, f"{scratch}/in", TABLES | {"question_likes": [(1, 1, "true", 5)]})
+    create_tables(spark, folder, f"{scratch}/out")
+    more = write_tables(spark, f"{scratch}/more", TABLES | {"question_likes": [(1, 1, "true", 5)], "users": [(1, "a", "b"), (2, "c", "d")]})
+    write = S.write_run
+
+    def stop(df, table_dir, run_id=None):
+        if table_dir.endswith("/replies"):
+            raise RuntimeError("stopped")
+        return write(df, table_dir, run_id)
+
+    monkeypatch.setattr(S, "write_run", stop)
+    with pytest.raises(RuntimeError):
+        create_tables(spark, more, f"{scratch}/out")
+    monkeypatch.undo()
+    assert S.read_store(spark, f"{scratch}/out")["users"].count() == 1
+    create_tables(spark, more, f"{scratch}/out")
+    assert S.read_store(spark, f"{scratch}/out")["users"].count() == 2
+
+
+def test_constraint_report_scans_each_table_a_few_times(spark, small):
+    plan = check_constraints(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 12
