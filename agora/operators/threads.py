@@ -180,23 +180,30 @@ def ancestors(replies: DataFrame) -> DataFrame:
 
 def _cycle_members(replies: DataFrame, chains: DataFrame) -> DataFrame:
     """(id, cycle_key) for replies that lie on a cycle; cycle_key is the
-    smallest id of the cycle. Only replies whose chain ends in a cycle are
-    examined, and their parents lie on such chains too."""
-    stuck = cut_lineage(replies.join(chains.where(F.col("status") == CYCLE).select("id"), "id", "left_semi"))
-    if not stuck.limit(1).count():
-        return stuck.select("id", F.col("id").alias("cycle_key"))
-    anc = ancestors(stuck)
-    # v lies on a cycle when it is reached from its own parent (or is its own parent).
-    par = stuck.select("id", "parent_id")
-    back = par.join(
-        anc.select(F.col("id").alias("__p"), F.col("ancestor_id").alias("__a")),
-        (F.col("parent_id") == F.col("__p")) & (F.col("id") == F.col("__a")),
-        "left_semi",
+    smallest id of the cycle.
+
+    Only replies whose chain ends in a cycle are examined. Each climbs at
+    least as many steps as there are such replies, doubling its step per
+    round and noting the smallest id on the way. By then all have arrived on
+    a cycle, every member of a cycle has been arrived at, and a member has
+    been all the way round.
+    """
+    stuck = cut_lineage(
+        replies.join(chains.where(F.col("status") == CYCLE).select("id"), "id", "left_semi")
+        .select("id", F.col("parent_id").alias("up"), F.col("id").alias("low"))
     )
-    on_cycle = back.select("id").unionByName(par.where(F.col("id") == F.col("parent_id")).select("id")).distinct()
-    lowest = anc.groupBy("id").agg(F.min("ancestor_id").alias("__lo"))
-    return on_cycle.join(lowest, "id", "left").select(
-        "id", F.least(F.col("id"), F.coalesce(F.col("__lo"), F.col("id"))).alias("cycle_key")
+    rows, steps = stuck.count(), 1
+    while steps < rows:
+        above = stuck.select(F.col("id").alias("__t"), F.col("up").alias("__up"), F.col("low").alias("__low"))
+        stuck = cut_lineage(
+            join_to_one(stuck, above, "up", "__t", "inner", salt_by=["id"], rows_hint=rows).select(
+                "id", F.col("__up").alias("up"), F.least("low", "__low").alias("low")
+            )
+        )
+        steps *= 2
+    arrived_at = stuck.select(F.col("up").alias("__member")).distinct()
+    return stuck.join(arrived_at, F.col("id") == F.col("__member"), "left_semi").select(
+        "id", F.col("low").alias("cycle_key")
     )
 
 

@@ -105,3 +105,11 @@ def test_thread_order_puts_cycles_last(replies):
 def test_thread_order_long_chain(replies):
     got = sorted((r.position, r.id, r.depth) for r in TH.thread_order(replies, 1).collect())
     assert got == [(i + 1, 1000 + i, i) for i in range(300)]
+
+
+def test_members_of_a_long_cycle_count_all_others_and_what_hangs_below(spark):
+    # Replies 1 to 60 in a ring, 61 to 63 in a chain below reply 7, and 70 its own parent.
+    rows = [(i, i % 60 + 1) for i in range(1, 61)] + [(61, 7), (62, 61), (63, 62), (70, 70)]
+    replies = spark.createDataFrame(rows, "id long, parent_id long")
+    got = {r["id"]: r["num_descendants"] for r in TH.descendant_counts(replies).collect()}
+    assert got == {i: 62 for i in range(1, 61)} | {61: 2, 62: 1, 63: 0, 70: 0}
