@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.llm.near_duplicates import find_near_duplicates
 from agora.llm.text import WORD
+from agora.session import cut_lineage
 
 
 def pack(length: np.ndarray, source: np.ndarray, cluster: np.ndarray, capacity: int, source_share: float) -> np.ndarray:
@@ -54,7 +56,8 @@ def pack(length: np.ndarray, source: np.ndarray, cluster: np.ndarray, capacity:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, group_size: int = 2000, cluster: str | None = None
+    docs: DataFrame, capacity: int = 2048, source_share: float = 0.5, group_size: int = 2000, cluster: str | None = None,
+    near_copies: bool = False,
 ) -> DataFrame:
     """Where every word of `docs` goes: one row per piece of a document.
 
@@ -62,17 +65,25 @@ def pack_documents(
     word `start` stand at word `position` of the sequence. A text longer than
     `capacity` words is cut into full pieces and a rest. `copy` tells rows
     with the same id apart. `cluster` names a column of duplicate clusters;
-    without it, equal texts are one cluster. Texts without words take no room
+    without it, equal texts are one cluster, and with `near_copies` all texts
+    that `find_near_duplicates` links. Texts without words take no room
     and have no row. Groups hold about `group_size` documents; each leaves
     a few sequences partly empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))  # rows without an id are compared too
     sized = docs.select(
+        node.alias("node"),
         F.col("doc_id").cast("long"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         (F.xxhash64(text) if cluster is None else F.xxhash64(F.col(cluster))).alias("cluster"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
     ).where("words > 0")
+    if near_copies:
+        found = find_near_duplicates(docs.select(node.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("node"))
+        # Joined to the word counts, so that no text is moved.
+        sized = sized.drop("cluster").join(cut_lineage(found.agg(F.min("component_id").alias("cluster"))), "node")
+    sized = sized.drop("node")
     groups = max(1, -(-docs.count() // group_size))
     # The draw includes the cluster's own hash only through the id, so copies of a text spread over groups.
     dealt = sized.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))

@@ -89,9 +89,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence of every piece of every document.
 
-    (doc_id, copy, start, length, sequence_id, position), in words.
+    (doc_id, copy, start, length, sequence_id, position), in words. Near
+    copies never share a sequence.
     """
-    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), near_copies=True)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

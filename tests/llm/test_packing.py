@@ -1,8 +1,10 @@
 """Packing: every word once, no conflicts, little room lost."""
 
 from odd_rows import documents, odd_documents
+from pyspark.sql import functions as F
 
 from agora.llm.packing import pack_documents
+from agora.llm.queries import document_packing
 
 
 def test_every_word_is_packed_once_without_overlap(spark):
@@ -27,9 +29,21 @@ def test_copies_never_share_a_sequence(spark):
     assert len({r["sequence_id"] for r in rows}) == 50
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    words = [f"word{i}" for i in range(80)]
+    near = [" ".join([*words[:i], "edited", *words[i + 1 :]]) for i in range(30)] + ["  ".join(words).upper()]
+    docs = documents(spark, near + [f"other {i}" for i in range(50)])
+    without_id = docs.where("doc_id < 5").withColumn("doc_id", F.lit(None).cast("long"))
+    docs.unionByName(without_id).write.parquet(f"{scratch}/documents.parquet")
+    rows = document_packing(spark, scratch).where("doc_id is null or doc_id < 31").collect()
+    assert len(rows) == len({r["sequence_id"] for r in rows}) == 36
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = pack_documents(docs).collect()
     assert {r["doc_id"] for r in rows} == {None, 1, 5, 6, 7, 8, 9}
     assert {r["copy"] for r in rows if r["doc_id"] == 1} == {0, 1}
     assert pack_documents(docs.limit(0)).count() == 0
+    assert pack_documents(docs, near_copies=True).count() == len(rows)
+    assert pack_documents(docs.limit(0), near_copies=True).count() == 0
