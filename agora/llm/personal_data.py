@@ -2,18 +2,19 @@
 
 Addresses, card numbers and international phone numbers have patterns. What
 has none, such as access keys and local phone numbers, is found by a
-linear-chain conditional random field. It labels the words that contain a
-digit; each run of such words is a chain. Its features are a word's shape and
-length and the words around the run. It is trained on the few examples below
-and decodes all chains of a batch together with the Viterbi algorithm.
+linear-chain conditional random field. It labels every word; a text is one
+chain. Its features are a word's shape and length and the last word without a
+digit before it. It is trained on the few examples below and finds the best
+labels of all texts of a batch together with the Viterbi algorithm.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,14 @@ EXAMPLES = [
     'token = "{secret|558e08baa7196b50ac2f86702824c1c099724caf}"###',
     'token | {secret|4941d4072014b3ce107f80e222f828767efc2f91624a8940f1f836f99eee3692} | in',
     '"{secret|F09E2E8C662248B483B7FFC050FEC94DBCA3A0AA}"!!',
+    'token = "{secret|qWzLxKpVtRbNmHcYdGfJ}"',
+    'the secret is {secret|TgHbVrEdCxWsQaZpLmKo} and',
+    'api_key={secret|mXvBqLzRtKwPnHsDfGcJ}',
+    'password: {secret|hVnQzKtXwLpRbMcJ} and then',
+    'password: {secret|correcthorsebattery} for the',
+    'Password: {secret|purplemonkeydishwasher}',
+    'key {secret|ZxQvKjWpLtRmNbHsYcFd}',
+    '"{secret|LkJhQwRtZxVbNmPsDfGc}", he said',
     'call {phone_local|(060) 555-0222} today',
     'call {phone_local|(035) 555-0830} today',
     'call {phone_local|(011) 555-0857} today',
@@ -79,6 +88,21 @@ EXAMPLES = [
     '4111 1111 1111 1111 by',
     'user123 wrote',
     'covid19 in file_2020_01.txt',
+    'The old harbour was quiet when the boats came back with their nets full of fish.',
+    'the password is wrong, so a new password was sent to the administrator',
+    'Password: required. Username: optional',
+    'the secret is out and the secret is safe with internationalization',
+    'a key element of the key characteristics, the token economy',
+    'call the office today or phone the representatives or fax them',
+    '"Unfortunately", he said, "responsibilities" and "characteristics"',
+    'See also: Straightforwardness, UNITED STATES OF AMERICA, INTERNATIONAL',
+    'JavaScript, YouTube, McDonald and PlayStation were by getElementById',
+    'Die Geschwindigkeitsbegrenzung und Bundesverfassungsgericht wurden',
+    'el desarrollo de las responsabilidades internacionales fue',
+    "l'administration et le gouvernement constitutionnellement",
+    'https://www.example.com/wiki/Category:Something and www.example.org',
+    'well-known state-of-the-art twentieth-century work -- and / or *',
+    'name = value and x = y',
 ]
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -89,10 +113,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_REST_OF_WORD = re.compile(r"\S*")
+_NOT_LETTERS = re.compile(r"[^a-z]+")
+_FORM = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
+_WORD = re.compile(r"\S+")
 
 Span = tuple[int, int, str]
 
+# About 60 MB of forms whose weights are kept.
+MOST_WEIGHED = 200_000
+
 
 def _passes_luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -128,67 +157,127 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], PATTERN_KINDS.index(s[2])))
 
 
-def number_words(text: str) -> Iterator[tuple[int, int, str, bool]]:
-    """(start, end, word before the run, first of its run) for each word with a digit."""
-    at, before = 0, ""
-    while m := _DIGIT.search(text, at):
-        words = text[at : m.start()].rsplit(None, 2)
-        inside = bool(words) and not text[m.start() - 1].isspace() and m.start() > at
-        start = m.start() - len(words[-1]) if inside else m.start()
-        words = words[:-1] if inside else words
-        if words or at == 0:
-            before = " ".join(words[-1].split()[-1:]) if words else ""
-        end = _REST_OF_WORD.match(text, m.start()).end()
-        yield start, end, before, bool(words) or at == 0
-        at = end
-
-
-def features(word: str, before: str) -> list[str]:
+def features(word: str) -> list[str]:
+    """What the model sees of a word itself."""
     core = word.strip("\"'`.,;:!?|#*$%&<>[]{}")
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", core[:80])))
     changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", core[:80]))
+    digit = bool(_DIGIT.search(word))
     return [
-        "any",
-        f"length {min(len(core) // 4, 6)}",
+        f"any {digit}",
+        f"length {digit} {min(len(core) // 4, 6)}",
         f"changes {min(changes, 5)}",
+        f"turns {min(len(re.findall('[a-z][A-Z]', core)), 5)}",
         f"shape {shape if len(shape) < 8 else 'long'}",
-        f"before {re.sub(r'[^a-z]', '', before.lower())[:12]}",
-        f"hex {bool(re.fullmatch('[0-9a-fA-F]{16,}', core))}",
-        f"plain {core.isalnum()} {changes > 3 and len(core) >= 16}",
+        f"hex {bool(re.fullmatch('(?=.*[0-9])[0-9a-fA-F]{16,}', core))}",
+        f"plain {digit} {core.isalnum()} {changes > 3 and len(core) >= 16}",
     ]
 
 
+def ending(before: str) -> str:
+    """The first letters of a word, with a colon if it announces a value."""
+    return _NOT_LETTERS.sub("", before[-80:].lower())[:12] + ":" * before.endswith((":", "="))
+
+
+def context(end: str) -> list[str]:
+    """What the model sees of the last word without a digit before a word, from its `ending`."""
+    name = end.rstrip(":")
+    return [f"before {name}", f"given {name if name != end else ''}"]
+
+
+def _chains(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct words, number of each word, of the one before it, where texts start).
+
+    The word before is the last one without a digit; its number is that of
+    the empty word, which comes last, if the text has none.
+    """
+    split = [text.split() for text in texts]
+    starts = np.cumsum([0, *map(len, split)])
+    coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
+    words, number = [*coded.dictionary.to_pylist(), ""], coded.indices.to_numpy()
+    plain = np.array([not _DIGIT.search(w) for w in words])
+    at = np.arange(len(number))
+    last = np.maximum.accumulate(np.where(plain[number], at, -1))
+    last = np.concatenate([[-1], last])[:-1] if len(at) else last
+    inside = last >= np.repeat(starts[:-1], np.diff(starts))
+    return words, number, np.where(inside, number[last], len(words) - 1) if len(at) else number, starts
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """Weights of features and of the step from one label to the next. Label 0 is none."""
+    """Weights of features and of the step from one label to the next. Label 0 is none.
+
+    `weighed` keeps the weights of short forms of words, as most come again.
+    """
 
     labels: list[str]
     known: dict[str, int]
     emit: np.ndarray
     step: np.ndarray
+    weighed: dict[tuple[Callable, str], tuple[float, ...]] = field(default_factory=dict, repr=False, compare=False)
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
-        """What the model finds in each text; words of one run join into one span."""
-        places, chains, scores = [], [], []
-        for i, text in enumerate(texts):
-            for start, end, before, first in number_words(text):
-                if first:
-                    chains.append(len(places))
-                places.append((i, start, end))
-                scores.append(self.emit[[self.known[f] for f in features(text[start:end], before) if f in self.known]].sum(0))
+        """What the model finds in each text; neighbours of one kind join into one span, but not secrets."""
         found: list[list[Span]] = [[] for _ in texts]
-        if not places:
+        words, number, before, starts = _chains(texts)
+        if not len(number):
             return found
-        labels = viterbi(np.array(scores), np.array(chains), self.step)
-        starts = set(chains)
-        for at in np.flatnonzero(labels):
-            i, start, end = places[at]
-            kind = self.labels[labels[at]]
-            if at not in starts and labels[at - 1] == labels[at] and kind != "secret" and found[i]:
-                start = found[i].pop()[0]
-            found[i].append((start, end, kind))
+        own, after = np.split(self._weights(words), 2, 1)
+        labels = self._labels(own[number] + after[before], starts)
+        hits = np.flatnonzero(labels)
+        owner = np.searchsorted(starts, hits, "right") - 1
+        for i in np.unique(owner):
+            places = [m.span() for m in _WORD.finditer(texts[i])]
+            last = -2
+            for at in hits[owner == i]:
+                (start, end), kind = places[at - starts[i]], self.labels[labels[at]]
+                if last == at - 1 and labels[last] == labels[at] and kind != "secret":
+                    start = found[i].pop()[0]
+                found[i].append((start, end, kind))
+                last = at
         return [[_trim(text, span) for span in spans] for text, spans in zip(texts, found)]
 
+    def _weights(self, words: list[str]) -> np.ndarray:
+        """For each word its own weights and those it gives the words after it, one column per label."""
+        if len(self.weighed) > MOST_WEIGHED:
+            self.weighed.clear()
+        rows = []
+        for word in words:
+            # Words of one form have the same features; only long ones may be hexadecimal.
+            form = word.translate(_FORM) if len(word) < 16 or not _DIGIT.search(word) else word
+            end = ending(word)
+            if f"before {end.rstrip(':')}" not in self.known:
+                end = "?:" if end.endswith(":") else "?"  # one entry for all that the examples lack
+            rows.append(self._row(features, form) + self._row(context, end))
+        return np.array(rows)
+
+    def _row(self, seen: Callable[[str], list[str]], word: str) -> tuple[float, ...]:
+        row = self.weighed.get((seen, word))
+        if row is None:
+            row = tuple(self.emit[[self.known[f] for f in seen(word) if f in self.known]].sum(0).tolist())
+            if len(word) <= 40:
+                self.weighed[seen, word] = row
+        return row
+
+    def _labels(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The best labels of all words.
+
+        A word that scores so low for every kind that no neighbours could make
+        up for it has label 0 on the best path. Chains are cut there, which
+        changes no label, so only the words between are searched.
+        """
+        step, labels = self.step, np.zeros(len(scores), np.int64)
+        gain = np.maximum((step - step[:, :1]).max(0), 0) + np.maximum((step - step[:1]).max(1), 0)
+        unsure = np.flatnonzero((scores[:, 1:] + gain[1:] >= scores[:, :1]).any(1))
+        if len(unsure):
+            first, last = np.isin(unsure, starts), np.isin(unsure + 1, starts)
+            cut = np.append(True, np.diff(unsure) > 1)
+            own = scores[unsure]
+            own[cut & ~first] += step[0]
+            own[np.append(cut[1:], True) & ~last] += step[:, 0]
+            labels[unsure] = viterbi(own, np.flatnonzero(cut | first), step)
+        return labels
+
 
 def _trim(text: str, span: Span) -> Span:
     """The span without marks around it."""
@@ -237,10 +326,11 @@ def learn(examples: list[str] = EXAMPLES, steps: int = 150, rate: float = 0.5) -
                 labels += [kind] * (kind not in labels)
                 spans.append((len(text), len(text) + len(data), labels.index(kind)))
                 text += data
-        for start, end, before, first in number_words(text):
-            words.append(features(text[start:end], before))
-            gold.append(next((k for a, b, k in spans if start < b and end > a), 0))
-            firsts.append(first)
+        distinct, number, before, _ = _chains([text])
+        for place, own, last in zip(_WORD.finditer(text), number, before):
+            words.append(features(distinct[own]) + context(ending(distinct[last])))
+            gold.append(next((k for a, b, k in spans if place.start() < b and place.end() > a), 0))
+            firsts.append(not text[: place.start()].strip())
     known = {f: i for i, f in enumerate(sorted({f for w in words for f in w}))}
     x = np.zeros((len(words), len(known)))
     for row, w in zip(x, words):
@@ -248,10 +338,16 @@ def learn(examples: list[str] = EXAMPLES, steps: int = 150, rate: float = 0.5) -
     n, y = len(labels), np.eye(len(labels))[gold]
     emit, step = np.zeros((len(known), n)), np.zeros((n, n))
     follows = ~np.array(firsts)
+    seen = np.einsum("ti,tj->ij", y[:-1][follows[1:]], y[1:][follows[1:]])
+    # Each weight's steps shrink with its past slopes, as common words would else outweigh rare ones.
+    emit_past, step_past = np.full(emit.shape, 1e-6), np.full(step.shape, 1e-6)
     for _ in range(steps):
         one, two = _expected(x @ emit, follows, step)
-        emit += rate * (x.T @ (y - one) / 10 - 0.01 * emit)
-        step += rate * (np.einsum("ti,tj->ij", y[:-1][follows[1:]], y[1:][follows[1:]]) - two) / 10 - 0.01 * rate * step
+        up, across = x.T @ (y - one) - 0.1 * emit, seen - two - 0.1 * step
+        emit_past += up**2
+        step_past += across**2
+        emit += rate * up / np.sqrt(emit_past)
+        step += rate * across / np.sqrt(step_past)
     return SpanModel(labels, known, emit, step)
 
 

@@ -6,10 +6,12 @@ All addresses, keys and numbers here are made up.
 import hashlib
 import random
 import re
+import string
 
-from odd_rows import documents, odd_documents
+import numpy as np
+from odd_rows import PROSE, documents, odd_documents
 
-from agora.llm.personal_data import _passes_luhn, find_personal_data, learn, mask_personal_data, pattern_spans
+from agora.llm.personal_data import _chains, _passes_luhn, find_personal_data, learn, mask_personal_data, pattern_spans, viterbi
 
 
 def plainly(text):
@@ -65,3 +67,25 @@ def test_odd_rows_and_masking(spark):
     masked = mask_personal_data(documents(spark, ["write to a.b@c.example.org now", None, "call +1 (555) 555-0100."]), model)
     assert masked.columns == docs.columns
     assert [r["text"] for r in masked.orderBy("doc_id").collect()] == ["write to <email> now", None, "call <phone>."]
+
+
+def test_keys_of_letters_alone():
+    rng, model = random.Random(7), learn()
+    hits = 0
+    for _ in range(200):
+        key = "".join(rng.choice(string.ascii_letters) for _ in range(20))
+        text = f"and the password: {key} was sent"
+        hits += model.spans([text])[0] == [(text.index(key), text.index(key) + 20, "secret")]
+    assert hits >= 195
+    assert model.spans(PROSE + ["the password is wrong", "a key element of the secret garden"]) == [[]] * 6
+
+
+def test_chains_cut_at_sure_words_have_the_best_labels():
+    rng, model = random.Random(9), learn()
+    pool = ["the", "password:", "QwZxRtKpLmVb", "(060)", "555-0222", "call", "1998", "key", "hVnQzKtXwLpRbMcJ", "21", "YouTube"]
+    for _ in range(300):
+        texts = [" ".join(rng.choice(pool) for _ in range(rng.randint(1, 12))) for _ in range(3)]
+        words, number, before, starts = _chains(texts)
+        own, after = np.split(model._weights(words), 2, 1)
+        scores = own[number] + after[before]
+        assert (model._labels(scores, starts) == viterbi(scores, starts[:-1], model.step)).all()
