@@ -75,7 +75,7 @@ def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800, max_con
     Rows without text or `lang` teach nothing. Of each language about
     `docs_per_language` whole texts are used, picked by a hash of their id;
     that bounds the statistics brought to the driver. At most `max_contexts`
-    three-byte contexts are kept, the most frequent first.
+    three-byte contexts are kept, the most frequent of each language first.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().collect()  # one row per language
@@ -112,7 +112,11 @@ def _build(lang: np.ndarray, gram: np.ndarray, count: np.ndarray, max_contexts:
     for order, key in enumerate((c1 * 0, c1, c2 * n + c1, (c3 * n + c2) * n + c1)):
         keys, at = np.unique(key, return_inverse=True)
         if order == ORDER and len(keys) > max_contexts:
-            kept = np.sort(np.argsort(-np.bincount(at, count), kind="stable")[:max_contexts])
+            often = np.bincount(at * size + lang, count, len(keys) * size).reshape(-1, size)
+            # A context's best place among those of any one language, so that rare languages keep theirs.
+            rank = np.argsort(np.argsort(-often, 0, kind="stable"), 0)
+            best = np.where(often > 0, rank, len(keys)).min(1)
+            kept = np.sort(np.lexsort((-often.sum(1), best))[:max_contexts])
             place = np.full(len(keys), -1)
             place[kept] = np.arange(len(kept))
             keys, at = keys[kept], place[at]

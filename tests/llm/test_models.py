@@ -1,5 +1,6 @@
 """Held-out accuracy of the language and quality models."""
 
+import numpy as np
 from odd_rows import PROSE, documents, odd_documents
 from pyspark.sql import functions as F
 
@@ -44,3 +45,14 @@ def test_odd_rows(spark):
     rows = quality_model.score_quality(docs, quality).collect()
     assert len(rows) == docs.count() and all(0 <= r["score"] <= 1 for r in rows)
     assert quality_model.score_quality(docs.limit(0), quality).count() == 0
+
+
+def test_a_language_with_few_texts_keeps_its_contexts():
+    # Made-up counts: "aa" has 40 contexts seen 1000 times each, "bb" has 10 seen once.
+    gram = np.array([((98 + i) * 257 + 98) * 257**2 + 98 * 257 + 99 for i in range(50)])
+    model = language._build(np.array(["aa"] * 40 + ["bb"] * 10), gram, np.array([1000] * 40 + [1] * 10), 20)
+    n = int(model.symbol.max()) + 1
+    b = model.symbol[97]
+    shorter = model.context[b * n + b]
+    rows = [model.context[(model.symbol[97 + i] * n + b) * n + b] for i in range(40, 50)]
+    assert all(row != shorter for row in rows) and len(set(rows)) == 10
