@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import language, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, token_counts, url_rules, vector_search
+from agora.llm import divergence, language, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, token_counts, url_rules, vector_search
 from agora.llm.text import fold
 
 
@@ -105,3 +105,14 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per pattern, their digest and all spans."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return personal_data.find_personal_data(docs, personal_data.learn())
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How sources differ within each language: (lang, source, part, item, value, rank)."""
+    return divergence.source_divergence(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, their digest and all spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return secret_scan.find_secrets(docs, secret_scan.learn_words(docs))
