@@ -1,4 +1,4 @@
-"""Distributed running sums in a global order.
+"""Distributed running sums and maxima in a global order.
 
 Rows are range-partitioned on the order; each range computes its own running
 sum in a window, the totals of the ranges (one row per range, a bounded
@@ -16,6 +16,21 @@ from agora.session import cut_lineage
 _PID = "__pid"
 
 
+def prefix_max(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add `name` = largest `value` of all rows strictly before each row in
+    `order` (which must be total); null for the first."""
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()))
+    before = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_PID).agg(F.max(value).alias("__top")).select(_PID, F.max("__top").over(earlier).alias("__earlier"))
+    return (
+        ranged.withColumn("__local", F.max(value).over(before))
+        .join(F.broadcast(offsets), _PID)
+        .withColumn(name, F.greatest("__earlier", "__local"))
+        .drop(_PID, "__local", "__earlier")
+    )
+
+
 def prefix_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
     """Add `name` = sum of `value` over all rows strictly before each row in
     `order` (which must be total). `value` must be a non-null integer column."""

@@ -53,11 +53,22 @@ def resolve_chains(replies: DataFrame, rows: int | None = None, known_links: Dat
         "id",
         F.when(top, F.lit(ROOT)).when(lost, F.lit(MISSING)).alias("status"),
         F.when(top, F.col("id")).alias("root_id"),
-        F.when(top, F.lit(0)).cast("long").alias("depth"),
+        F.when(top, F.lit(0)).when(lost, F.lit(1)).cast("long").alias("depth"),
         F.when(lost, F.col("parent_id")).alias("missing_parent_id"),
         F.when(~top & ~lost, F.col("parent_id")).alias("nxt"),
         F.when(~top & ~lost, F.lit(1)).cast("long").alias("dist"),
     )
+    ends = climb(state)
+    return ends.withColumn("depth", F.when(F.col("status") == ROOT, F.col("depth")))
+
+
+def climb(state: DataFrame) -> DataFrame:
+    """(id, status, root_id, depth, missing_parent_id), every chain followed to its end.
+
+    `state` has these columns, a status where a row's end is known, and for
+    the others `nxt`, another id of `state`, `dist` links up. `depth` counts
+    the links to the end: the root, or the parent that is missing.
+    """
     state = cut_lineage(state)
     cols = ["id", "status", "root_id", "depth", "missing_parent_id", "nxt", "dist"]
     # Resolved rows are written once, in the round that resolves them; each
@@ -78,7 +89,7 @@ def resolve_chains(replies: DataFrame, rows: int | None = None, known_links: Dat
                 "id",
                 F.col("__s").alias("status"),
                 F.col("__r").alias("root_id"),
-                F.when(F.col("__s") == ROOT, F.col("dist") + F.col("__d")).alias("depth"),
+                (F.col("dist") + F.col("__d")).alias("depth"),
                 F.col("__m").alias("missing_parent_id"),
                 F.when(~resolved, F.col("__n")).alias("nxt"),
                 F.when(~resolved, F.col("dist") + F.col("__dist")).alias("dist"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import metrics as M
+from agora.operators.expertise import expertise_scores
 from agora.session import fresh_output_dir
 from agora.sources import tables as S
 from agora.sources.store import Forum
@@ -122,6 +123,12 @@ def reply_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return M.reply_interactions(f.replies, f.questions)
 
 
+def user_expertise_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The forum's experts: answering a high scorer counts more."""
+    f = Forum.load(spark, folder)
+    return expertise_scores(f.users, f.questions, f.replies)
+
+
 def _written(spark: SparkSession, df: DataFrame, folder: str, output: str | None, label: str) -> DataFrame:
     """Write a summary as a new run of the table at `output` (a fresh folder in
     the shared folder by default); return it read back."""

@@ -10,6 +10,8 @@ from agora.session import fresh_output_dir
 from agora.sources import tables as S
 from agora.sources.store import Forum, table_path
 from agora.streaming import jobs
+from agora.streaming import threads as TH
+from agora.streaming import trends as TR
 
 STREAM_QUESTION_LIKE_COUNTS_SQL = """
 SELECT question_id, count(*) AS num_likes FROM (SELECT DISTINCT id, question_id FROM question_likes) GROUP BY 1
@@ -22,6 +24,17 @@ FROM replies GROUP BY 1
 """
 
 
+STREAM_DAILY_QUESTION_TRENDS_SQL = """
+WITH b AS (SELECT batch_id, max(max(changed_at)) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+           FROM edge_changes GROUP BY batch_id)
+SELECT changed_at::DATE AS day, question_id, count(*) FILTER (WHERE kind = 'follow') AS num_follows,
+       count(*) FILTER (WHERE kind = 'like') AS num_likes
+FROM edge_changes JOIN b USING (batch_id)
+WHERE (latest IS NULL OR changed_at >= latest - INTERVAL 48 HOUR) AND (kind = 'follow' OR (kind = 'like' AND like_id IS NULL))
+GROUP BY 1, 2
+"""
+
+
 def _out(spark: SparkSession, output: str | None, label: str, folder: str) -> str:
     out = output or fresh_output_dir(spark, label)
     S.refuse_input_overlap(out, folder)
@@ -67,3 +80,15 @@ def stream_question_submissions(spark: SparkSession, folder: str, output: str |
     jobs.run_to_end(jobs.stage_rows(spark, table_path(folder, "question_submissions"), QUESTION_SUBMISSIONS, out))
     jobs.publish_submissions(spark, f.questions, f.users, out)
     return S.read_latest(spark, f"{out}/questions_appended")
+
+
+def stream_thread_depth(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _out(spark, output, "thread_depth", folder)
+    jobs.run_to_end(TH.thread_depth(spark, table_path(folder, "replies"), out))
+    return TH.current_depths(spark, out)
+
+
+def stream_daily_question_trends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    out = _out(spark, output, "daily_trends", folder)
+    jobs.run_to_end(TR.daily_question_trends(spark, table_path(folder, "edge_changes"), out))
+    return TR.current_trends(spark, out)

@@ -123,9 +123,25 @@ QUESTION_SUBMISSIONS = TableSpec(
     nullable=("title", "body", "fname", "lname"),
 )
 
+EDGE_CHANGES = TableSpec(
+    "edge_changes",
+    (
+        ("change_id", BIGINT),
+        ("batch_id", BIGINT),
+        ("kind", STRING),
+        ("like_id", BIGINT),
+        ("user_id", BIGINT),
+        ("question_id", BIGINT),
+        ("like_status", STRING),
+        ("changed_at", T.TimestampNTZType()),
+    ),
+    key="change_id",
+    nullable=("like_id", "like_status"),
+)
+
 # The five tables of the store, in the order the store defines them.
 STORE_TABLES: tuple[TableSpec, ...] = (USERS, QUESTIONS, QUESTION_FOLLOWS, REPLIES, QUESTION_LIKES)
-BATCH_TABLES: tuple[TableSpec, ...] = (USER_CHANGES, QUESTION_SUBMISSIONS)
+BATCH_TABLES: tuple[TableSpec, ...] = (USER_CHANGES, QUESTION_SUBMISSIONS, EDGE_CHANGES)
 ALL_TABLES = {t.name: t for t in STORE_TABLES + BATCH_TABLES}
 
 

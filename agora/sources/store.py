@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from agora.functions.booleans import boolean_text
 from agora.schema import (
+    EDGE_CHANGES,
     QUESTION_FOLLOWS,
     QUESTION_LIKES,
     QUESTION_SUBMISSIONS,
@@ -119,7 +120,7 @@ def check_statuses(likes: DataFrame) -> None:
 
 
 class Forum:
-    """The five store tables plus the two pending-write tables, as raw exports.
+    """The five store tables plus the pending-write tables, as raw exports.
 
     A table is opened and its schema checked when a job first uses it.
     """
@@ -159,6 +160,10 @@ class Forum:
     def submissions(self) -> DataFrame:
         return read_raw(self._spark, self._folder, QUESTION_SUBMISSIONS)
 
+    @cached_property
+    def edge_changes(self) -> DataFrame:
+        return read_raw(self._spark, self._folder, EDGE_CHANGES)
+
     def check_files(self, table: TableSpec) -> None:
         """Fail unless every part file of a table is as declared."""
         check_part_files(self._spark, self._folder, table)

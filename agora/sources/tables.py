@@ -97,19 +97,23 @@ def check_store(forum: Forum) -> None:
     check_statuses(forum.likes)
 
 
-def publish_store(spark: SparkSession, root: str, run_id: str) -> None:
+def publish_store(
+    spark: SparkSession, root: str, run_id: str, tables: tuple[TableSpec, ...] = STORE_TABLES
+) -> None:
     """Make the tables written under `root` as `run_id` the current store, all at once."""
-    names = spark.createDataFrame([(t.name,) for t in STORE_TABLES], "table_name string")
+    names = spark.createDataFrame([(t.name,) for t in tables], "table_name string")
     write_run(names.coalesce(1), f"{root}/published", run_id)
 
 
-def read_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five tables of the newest published store; a store written only in part is never seen."""
+def read_store(
+    spark: SparkSession, root: str, tables: tuple[TableSpec, ...] = STORE_TABLES
+) -> dict[str, DataFrame]:
+    """The tables of the newest published store; a store written only in part is never seen."""
     record = latest_run(spark, f"{root}/published")
     if record is None:
         raise FileNotFoundError(f"no published store under {root}")
     run = record.rsplit("/", 1)[1]
-    return {t.name: spark.read.parquet(f"{root}/{t.name}/{run}") for t in STORE_TABLES}
+    return {t.name: spark.read.parquet(f"{root}/{t.name}/{run}") for t in tables}
 
 
 def persist_store(forum: Forum, root: str, run_id: str | None = None) -> dict[str, str]:

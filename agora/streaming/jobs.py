@@ -76,7 +76,8 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def _start(df: DataFrame, output: str, name: str, mode: str, writer, trigger_once: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, output: str, name: str, mode: str, writer, trigger_once: bool) -> StreamingQuery:
+    """Start a query that hands every micro-batch to `writer`."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoints/{name}")
     w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="10 seconds")
     return w.foreachBatch(writer).start()
@@ -87,7 +88,7 @@ def like_counts(spark: SparkSession, source: str, output: str, available_now: bo
     Publishes `<output>/like_counts` (question_id, num_likes) after every batch."""
     likes = read_stream(spark, source, QUESTION_LIKES, files_per_trigger).dropDuplicates(["id"])
     counts = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
-    return _start(counts, output, "like_counts", "complete",
+    return start_batches(counts, output, "like_counts", "complete",
                   _snapshot_writer(output, "like_counts", lambda b: b), available_now)
 
 
@@ -107,7 +108,7 @@ def most_followed(
             "rank", "id", "title", "body", "user_id", "num_follows"
         )
 
-    return _start(counts, output, "most_followed", "complete",
+    return start_batches(counts, output, "most_followed", "complete",
                   _snapshot_writer(output, "most_followed", ranking), available_now)
 
 
@@ -120,7 +121,7 @@ def reply_counts(spark: SparkSession, source: str, output: str, available_now: b
         F.sum(F.when(F.col("parent_id").isNull(), 1).otherwise(0)).cast("long").alias("num_top_level"),
         F.max("id").alias("last_reply_id"),
     )
-    return _start(counts, output, "reply_counts", "complete",
+    return start_batches(counts, output, "reply_counts", "complete",
                   _snapshot_writer(output, "reply_counts", lambda b: b), available_now)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from agora.session import build_session
 
-STORE = ["users", "questions", "question_follows", "replies", "question_likes", "user_changes", "question_submissions"]
+STORE = ["users", "questions", "question_follows", "replies", "question_likes", "user_changes", "question_submissions", "edge_changes"]
 
 
 @pytest.fixture(scope="session")
