@@ -76,11 +76,13 @@ def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800, max_con
     `docs_per_language` whole texts are used, picked by a hash of their id;
     that bounds the statistics brought to the driver. At most `max_contexts`
     three-byte contexts are kept, the most frequent of each language first.
+    Without any labelled text the model knows no language.
     """
+    knows_nothing = LanguageModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), [])
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().collect()  # one row per language
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return knows_nothing
     keep = F.lit(False)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     for row in sizes:
@@ -93,12 +95,12 @@ def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800, max_con
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
+    if counted.empty:
+        return knows_nothing
     return _build(counted["lang"].to_numpy(), counted["gram"].to_numpy(), counted["n"].to_numpy(), max_contexts)
 
 
 def _build(lang: np.ndarray, gram: np.ndarray, count: np.ndarray, max_contexts: int) -> LanguageModel:
-    if not len(lang):
-        raise ValueError("no labelled text to learn languages from")
     languages, lang = np.unique(lang.astype(str), return_inverse=True)
     parts = [gram // 257**k % 257 for k in (3, 2, 1, 0)]
     seen = np.unique(np.concatenate(parts + [np.array([0])]))
@@ -144,7 +146,8 @@ def language_column(docs: DataFrame, model: LanguageModel) -> Column:
 
     `score` is the language's share of the probability that all languages
     give the text. A text that is null, empty or without a letter is `und`
-    with score 0. Ties go to the first language in alphabetical order.
+    with score 0, as is every text if the model knows no language. Ties go to
+    the first language in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by max_contexts and the languages
 
@@ -153,7 +156,7 @@ def language_column(docs: DataFrame, model: LanguageModel) -> Column:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         best, share = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for first, end, data, offsets in blocks(texts):
+        for first, end, data, offsets in blocks(texts) if model.languages else ():
             bits = model.code_lengths(data, offsets)
             best[first:end] = bits.argmin(1)
             share[first:end] = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)

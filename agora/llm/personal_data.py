@@ -116,6 +116,9 @@ _NOT_DIGITS = re.compile(r"[^0-9]+")
 _NOT_LETTERS = re.compile(r"[^a-z]+")
 _FORM = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
 _WORD = re.compile(r"\S+")
+# A longer word, such as compact JSON or a URL with a query, is cut after these marks.
+LONG_WORD = 80
+_PART = re.compile(r"""[^"'=&,;?]*["'=&,;?:]+|[^"'=&,;?]+""")
 
 Span = tuple[int, int, str]
 
@@ -157,11 +160,27 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], PATTERN_KINDS.index(s[2])))
 
 
+def _places(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every word, long ones in parts."""
+    for m in _WORD.finditer(text):
+        if m.end() - m.start() > LONG_WORD:
+            yield from (part.span() for part in _PART.finditer(text, m.start(), m.end()))
+        else:
+            yield m.span()
+
+
+def _words(text: str) -> list[str]:
+    words = text.split()
+    if max(map(len, words), default=0) > LONG_WORD:
+        return [text[start:end] for start, end in _places(text)]
+    return words
+
+
 def features(word: str) -> list[str]:
     """What the model sees of a word itself."""
     core = word.strip("\"'`.,;:!?|#*$%&<>[]{}")
-    shape = re.sub(r"[0-9]+", "9", re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", core[:80])))
-    changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", core[:80]))
+    shape = re.sub(r"[0-9]+", "9", re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", core)))
+    changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", core))
     digit = bool(_DIGIT.search(word))
     return [
         f"any {digit}",
@@ -191,7 +210,7 @@ def _chains(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.nda
     The word before is the last one without a digit; its number is that of
     the empty word, which comes last, if the text has none.
     """
-    split = [text.split() for text in texts]
+    split = [_words(text) for text in texts]
     starts = np.cumsum([0, *map(len, split)])
     coded = pa.array([w for words in split for w in words], pa.large_string()).dictionary_encode()
     words, number = [*coded.dictionary.to_pylist(), ""], coded.indices.to_numpy()
@@ -227,7 +246,7 @@ class SpanModel:
         hits = np.flatnonzero(labels)
         owner = np.searchsorted(starts, hits, "right") - 1
         for i in np.unique(owner):
-            places = [m.span() for m in _WORD.finditer(texts[i])]
+            places = list(_places(texts[i]))
             last = -2
             for at in hits[owner == i]:
                 (start, end), kind = places[at - starts[i]], self.labels[labels[at]]

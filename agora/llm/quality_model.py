@@ -116,8 +116,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = 6
     `max_texts` good texts and as many unlabelled ones are described and
     brought to the driver, picked by a hash of their id. The share of good
     texts is estimated from the usable labels. An id labelled both ways is
-    not trusted.
+    not trusted. If no trusted text is found, the model gives every text 0.5.
     """
+    knows_nothing = QualityModel(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 0.0)
     marks = (
         labels.where(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
@@ -125,7 +126,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = 6
     )
     good, total = marks.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
     if not good:
-        raise ValueError("no usable good text to learn from")
+        return knows_nothing
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     texts = docs.where(usable & F.col("text").isNotNull())
     trusted = marks.where((F.col("quality") == 1) & (draw < max_texts / good)).select("doc_id")
@@ -145,6 +146,8 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = 6
     found = rows.mapInArrow(described, "good boolean, shape binary").toPandas()
     shape = np.frombuffer(b"".join(found["shape"]), np.float32).reshape(-1, WIDTH).astype(float)
     is_good = found["good"].to_numpy(bool)
+    if is_good.all() or not is_good.any():
+        return knows_nothing
     return fit(shape[is_good], shape[~is_good], good / total)
 
 

@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from agora.llm.text import blocks
 
-# Distinct words whose counts a task remembers; beyond it, it starts anew.
-KNOWN_WORDS = 400_000
+# Distinct words whose counts a task remembers, and their bytes, as a word may
+# be a whole passage where blanks are rare; beyond either, it starts anew.
+KNOWN_WORDS, KNOWN_BYTES = 400_000, 32_000_000
 
 
 class _PieceCounts(dict[str, int]):
@@ -59,17 +60,20 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
         special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         pieces = _PieceCounts(tokenizer)
         known: dict[bytes, int] = {}
+        held = 0
         for batch in batches:
             tokens = np.zeros(len(batch), np.int64)
             sizes = np.zeros(len(batch), np.int64)
             for first, end, data, offsets in blocks(batch.column(1)):
                 raw = data.tobytes()
-                if len(known) > KNOWN_WORDS:
+                if len(known) > KNOWN_WORDS or held > KNOWN_BYTES:
                     known.clear()
                     pieces.clear()
+                    held = 0
                 texts = [Counter(raw[a:b].split()) for a, b in zip(offsets[:-1], offsets[1:])]
                 has_special = any(s in raw for s in special)
                 for word in set().union(*texts) - known.keys():
+                    held += len(word)
                     if has_special and any(s in word for s in special):
                         known[word] = len(tokenizer.encode(word.decode(), add_special_tokens=False))
                     else:
