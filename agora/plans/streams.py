@@ -44,20 +44,20 @@ def _out(spark: SparkSession, output: str | None, label: str, folder: str) -> st
 def stream_question_like_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     out = _out(spark, output, "like_counts", folder)
     jobs.run_to_end(jobs.like_counts(spark, table_path(folder, "question_likes"), out))
-    return S.read_latest(spark, f"{out}/like_counts")
+    return jobs.current_counts(spark, out, "like_counts")
 
 
 def stream_most_followed_questions(spark: SparkSession, folder: str, output: str | None = None, n: int = 10) -> DataFrame:
     out = _out(spark, output, "most_followed", folder)
     questions = Forum.load(spark, folder).questions
-    jobs.run_to_end(jobs.most_followed(spark, table_path(folder, "question_follows"), questions, out, n))
-    return S.read_latest(spark, f"{out}/most_followed").orderBy("rank")
+    jobs.run_to_end(jobs.follow_counts(spark, table_path(folder, "question_follows"), out))
+    return jobs.most_followed(spark, out, questions, n).orderBy("rank")
 
 
 def stream_reply_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     out = _out(spark, output, "reply_counts", folder)
     jobs.run_to_end(jobs.reply_counts(spark, table_path(folder, "replies"), out))
-    return S.read_latest(spark, f"{out}/reply_counts")
+    return jobs.current_counts(spark, out, "reply_counts")
 
 
 def stream_follow_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -11,11 +11,9 @@ last committed micro-batch and counts no row twice:
   makes each micro-batch's files visible exactly once;
 * pending writes (user changes, submitted questions) are only staged; a
   separate step applies them when a run has read all that has arrived;
-* tables that change (counts, rankings) are published by
-  `foreachBatch` as one new complete snapshot folder per micro-batch under
-  `<output>/<table>/run=e<epoch>-<random>`; nothing is overwritten, readers
-  take the newest complete snapshot, and re-running a micro-batch after a
-  stop writes an identical snapshot.
+* tables that change (counts) get the rows that each micro-batch changed, so
+  an increment costs what it touches; readers merge them (see `epochs`), and
+  a micro-batch repeated after a stop replaces what it wrote.
 
 Each job function starts the query and returns it; `run_to_end` drives a
 query over everything available and waits for it to stop.
@@ -24,7 +22,6 @@ query over everything available and waits for it to stop.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +31,13 @@ from agora.operators import batches as B
 from agora.operators.ordering import top_n
 from agora.schema import QUESTION_FOLLOWS, QUESTION_LIKES, QUESTION_SUBMISSIONS, REPLIES, USER_CHANGES, TableSpec
 from agora.sources import tables as S
+from agora.streaming import epochs as E
 
+_COUNTS = {
+    "like_counts": "question_id long, num_likes long",
+    "follow_counts": "question_id long, num_follows long",
+    "reply_counts": "question_id long, num_replies long, num_top_level long, last_reply_id long",
+}
 
 # Files read in one micro-batch; each batch publishes a result, so few large ones cost less.
 FILES_PER_TRIGGER = 1000
@@ -63,15 +66,20 @@ def read_stream(spark: SparkSession, path: str, table: TableSpec, files_per_trig
     )
 
 
-def _snapshot_writer(output: str, table: str, build: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function publishing build(micro-batch result) as a new snapshot."""
+def _counts_writer(output: str, table: str, schema: str):
+    """foreachBatch function adding the counts that a micro-batch changed."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        S.write_run(build(batch), f"{output}/{table}", f"e{epoch:020d}-{uuid.uuid4().hex[:8]}")
+        E.write_changes(batch, f"{output}/{table}", epoch, schema, E.latest("question_id"))
 
     return write
 
 
+def current_counts(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """The counts of `like_counts`, `follow_counts` or `reply_counts` so far, one row per question."""
+    return E.latest("question_id")(E.read_changes(spark, f"{output}/{table}", _COUNTS[table]))
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -85,44 +93,42 @@ def start_batches(df: DataFrame, output: str, name: str, mode: str, writer, trig
 
 def like_counts(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running like-record counts per question_id; re-delivered rows count once.
-    Publishes `<output>/like_counts` (question_id, num_likes) after every batch."""
+    Every batch adds the changed counts to `<output>/like_counts`, which `current_counts` reads."""
     likes = read_stream(spark, source, QUESTION_LIKES, files_per_trigger).dropDuplicates(["id"])
     counts = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
-    return start_batches(counts, output, "like_counts", "complete",
-                  _snapshot_writer(output, "like_counts", lambda b: b), available_now)
+    return start_batches(counts, output, "like_counts", "update",
+                         _counts_writer(output, "like_counts", _COUNTS["like_counts"]), available_now)
 
 
-def most_followed(
-    spark: SparkSession, source: str, questions: DataFrame, output: str, n: int = 10, available_now: bool = True,
-    files_per_trigger: int = FILES_PER_TRIGGER
-) -> StreamingQuery:
-    """Maintains the most-followed ranking over arriving follow rows; publishes
-    `<output>/most_followed` (rank, id, title, body, user_id, num_follows)."""
+def follow_counts(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
+    """Running follow counts per question_id, kept in `<output>/follow_counts` like `like_counts`."""
     follows = read_stream(spark, source, QUESTION_FOLLOWS, files_per_trigger).dropDuplicates(["id"])
     counts = follows.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_follows"))
+    return start_batches(counts, output, "follow_counts", "update",
+                         _counts_writer(output, "follow_counts", _COUNTS["follow_counts"]), available_now)
 
-    def ranking(batch: DataFrame) -> DataFrame:
-        existing = batch.join(questions.select(F.col("id").alias("__q")), F.col("question_id") == F.col("__q"), "left_semi")
-        ranked = top_n(existing, [F.desc("num_follows"), F.asc("question_id")], n)
-        return questions.join(ranked, questions["id"] == ranked["question_id"]).select(
-            "rank", "id", "title", "body", "user_id", "num_follows"
-        )
 
-    return start_batches(counts, output, "most_followed", "complete",
-                  _snapshot_writer(output, "most_followed", ranking), available_now)
+def most_followed(spark: SparkSession, output: str, questions: DataFrame, n: int = 10) -> DataFrame:
+    """(rank, id, title, body, user_id, num_follows): the ranking by the counts so far."""
+    counts = current_counts(spark, output, "follow_counts")
+    existing = counts.join(questions.select(F.col("id").alias("__q")), F.col("question_id") == F.col("__q"), "left_semi")
+    ranked = top_n(existing, [F.desc("num_follows"), F.asc("question_id")], n)
+    return questions.join(ranked, questions["id"] == ranked["question_id"]).select(
+        "rank", "id", "title", "body", "user_id", "num_follows"
+    )
 
 
 def reply_counts(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:
     """Running (question_id, num_replies, num_top_level, last_reply_id) over
-    arriving replies; publishes `<output>/reply_counts`."""
+    arriving replies; adds to `<output>/reply_counts` like `like_counts`."""
     replies = read_stream(spark, source, REPLIES, files_per_trigger).dropDuplicates(["id"])
     counts = replies.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("num_replies"),
         F.sum(F.when(F.col("parent_id").isNull(), 1).otherwise(0)).cast("long").alias("num_top_level"),
         F.max("id").alias("last_reply_id"),
     )
-    return start_batches(counts, output, "reply_counts", "complete",
-                  _snapshot_writer(output, "reply_counts", lambda b: b), available_now)
+    return start_batches(counts, output, "reply_counts", "update",
+                         _counts_writer(output, "reply_counts", _COUNTS["reply_counts"]), available_now)
 
 
 def follow_dedup(spark: SparkSession, source: str, output: str, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER) -> StreamingQuery:

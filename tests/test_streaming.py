@@ -48,7 +48,7 @@ def test_like_counts_with_late_copies_and_restart(spark, small, scratch):
     # ... and restarts on the same checkpoint when the rest, with late copies, arrives.
     deliver(chunks[2:], source, first=2)
     jobs.run_to_end(jobs.like_counts(spark, source, out))
-    got = rows_of(S.read_latest(spark, f"{out}/like_counts"))
+    got = rows_of(jobs.current_counts(spark, out, "like_counts"))
     want = rows_of(once_per_id(likes.select("id", "question_id")).groupBy("question_id").agg(F.count("*").alias("num_likes")))
     assert got == want
 
@@ -67,8 +67,8 @@ def test_follow_dedup_keeps_each_id_once(spark, small, scratch):
 def test_most_followed_stream_equals_batch(spark, small, scratch):
     f = Forum.load(spark, small)
     source = deliver(increments(f.follows, parts=3, redeliver_fraction=0.2), f"{scratch}/in")
-    jobs.run_to_end(jobs.most_followed(spark, source, f.questions, f"{scratch}/out", n=10))
-    got = rows_of(S.read_latest(spark, f"{scratch}/out/most_followed"))
+    jobs.run_to_end(jobs.follow_counts(spark, source, f"{scratch}/out"))
+    got = rows_of(jobs.most_followed(spark, f"{scratch}/out", f.questions, n=10))
     assert got == rows_of(R.most_followed_questions(f.questions, f.follows, 10))
 
 
@@ -76,7 +76,7 @@ def test_reply_counts_stream(spark, small, scratch):
     replies = read_raw(spark, small, REPLIES)
     source = deliver(increments(replies, parts=3), f"{scratch}/in")
     jobs.run_to_end(jobs.reply_counts(spark, source, f"{scratch}/out"))
-    got = rows_of(S.read_latest(spark, f"{scratch}/out/reply_counts"))
+    got = rows_of(jobs.current_counts(spark, f"{scratch}/out", "reply_counts"))
     want = replies.groupBy("question_id").agg(
         F.count("*").alias("num_replies"),
         F.sum(F.when(F.col("parent_id").isNull(), 1).otherwise(0)).cast("long").alias("num_top_level"),
@@ -104,3 +104,13 @@ def test_submissions_in_several_files_equal_the_batch_insert(spark, small, scrat
     jobs.publish_submissions(spark, f.questions, f.users, f"{scratch}/out")
     got = rows_of(S.read_latest(spark, f"{scratch}/out/questions_appended"))
     assert got == rows_of(B.inserted_questions(f.questions, f.users, f.submissions))
+
+
+def test_an_increment_writes_only_changed_counts(spark, scratch):
+    schema = QUESTION_LIKES.struct()
+    for number, likes in enumerate([[(1, 1, None, 5), (2, 1, None, 6)], [(3, 2, None, 6), (1, 1, None, 5)]]):
+        deliver([spark.createDataFrame(likes, schema)], f"{scratch}/in", first=number)
+        jobs.run_to_end(jobs.like_counts(spark, f"{scratch}/in", f"{scratch}/out"))
+    newest = S.read_latest(spark, f"{scratch}/out/like_counts")
+    assert [(r.question_id, r.num_likes) for r in newest.collect()] == [(6, 2)]
+    assert rows_of(jobs.current_counts(spark, f"{scratch}/out", "like_counts")) == [(5, 1), (6, 2)]
