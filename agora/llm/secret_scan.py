@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.word_counts import count_words, lower
+from agora.session import cut_lineage
 
 PATTERN_KINDS = ["assign", "access", "hex"]
 GUESSED = "guessed"
@@ -35,8 +36,9 @@ _CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer
 
 # Bits of guessing from which a value counts as a secret: 12 random letters are below, 13 above.
 LEAST_BITS = 60
-# The dictionary of guesses; a word that is rarer costs about as much letter by letter.
-MOST_WORDS, LONGEST_WORD = 30_000, 40
+# The dictionary of guesses has the words that are at least one in so many of a
+# corpus, so it never has more. Rarer words are guessed letter by letter.
+ONE_WORD_IN, LONGEST_WORD = 200_000, 40
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
 _YEARS, _DAYS = 200, 366
@@ -143,10 +145,14 @@ def guessed_spans(text: str, ranks: dict[str, int], taken: list[Span]) -> list[S
 
 
 def learn_words(docs: DataFrame) -> dict[str, int]:
-    """The MOST_WORDS most frequent words of all texts, numbered from 1. At most a few MB."""
-    words = count_words(docs).where(F.length("word").between(3, LONGEST_WORD))
-    top = words.orderBy(F.desc("n"), "word").limit(MOST_WORDS).select("word").collect()
-    return {row.word: rank for rank, row in enumerate(top, 1)}
+    """The frequent words of all texts, numbered from 1, the most frequent first.
+
+    There are at most ONE_WORD_IN of them, a few MB, whatever the corpus.
+    """
+    words = cut_lineage(count_words(docs).where(F.length("word").between(3, LONGEST_WORD)))
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = words.where(F.col("n") >= total / ONE_WORD_IN).collect()
+    return {row.word: rank for rank, row in enumerate(sorted(frequent, key=lambda r: (-r.n, r.word)), 1)}
 
 
 def _written(spans: list[Span]) -> str:
