@@ -1,16 +1,20 @@
 """Judging web addresses by explicit rules and by what similar addresses got.
 
 Where no rule speaks, the address's template decides. A template is a host
-and the first parts of a path, with variable parts such as numbers replaced
-by a wildcard. Templates form a tree under each host. The addresses that a
-rule did judge label its branches. A branch whose share of blocked addresses
-does not differ from its parent's by more than chance is merged with it.
-Otherwise it has its own share, smoothed towards the parent's, and is
-rejected where that share is high. Only functions of Spark SQL are used.
+and the parts of a path, with variable parts such as numbers replaced by a
+wildcard. Templates form a tree under each host. The addresses that a rule
+did judge label its branches. A branch whose share of blocked addresses does
+not differ from its parent's by more than chance is merged with it. The other
+branches of a parent are merged where their shares are alike, and have their
+common share, smoothed towards the parent's. Templates with a high share are
+rejected. The tree grows as deep as paths go, but ends where all labels of a
+branch agree. Only functions of Spark SQL are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from agora.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WILD = "*"
-NODE = ["host", "a1", "a2", "a3"]
+SHARE_CELLS = 10  # per radian of asin(sqrt(share)), a scale on which chance weighs alike everywhere
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -47,45 +51,59 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column
     return F.coalesce(*cases)
 
 
-def _shape(path: Column) -> list[Column]:
-    """The first three parts of a path, digits replaced by the wildcard."""
-    parts = F.filter(F.split(path, "/"), lambda p: p != "")
-    return [F.coalesce(F.regexp_replace(F.get(parts, F.lit(i)), r"[0-9]+", WILD), F.lit("")) for i in range(3)]
+def _shape(path: Column) -> Column:
+    """The parts of a path, joined by single slashes, with digits replaced by the wildcard."""
+    return F.regexp_replace(F.array_join(F.filter(F.split(path, "/"), lambda p: p != ""), "/"), r"[0-9]+", WILD)
 
 
-def template_tree(judged: DataFrame, most_distinct: float = 0.5, pull: float = 10.0, chance: float = 2.0) -> DataFrame:
-    """(host, a1, a2, a3, b1, b2, b3, blocked_share) per address shape.
+def _rate(branches: DataFrame, pull: float, chance: float) -> DataFrame:
+    """`branches` with the share of each `template`, and its labels as `blocks` and `marks`.
+
+    Before, `share` is that of the template `above`.
+    """
+    nodes = branches.groupBy("template", "above", "share").agg(
+        F.sum("block").alias("blocks"), F.sum(F.col("block") + F.col("allow")).alias("marks")
+    )
+    own = F.try_divide("blocks", "marks")
+    error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("marks"))
+    cell = F.when(F.abs(own - F.col("share")) > chance * error, F.floor(F.asin(F.sqrt(own)) * SHARE_CELLS))
+    nodes = cut_lineage(nodes.withColumn("cell", cell))
+    alike = nodes.where("cell IS NOT NULL").groupBy("above", "cell").agg(
+        ((F.sum("blocks") + pull * F.first("share")) / (F.sum("marks") + pull)).alias("common")
+    )
+    rated = nodes.join(alike, ["above", "cell"], "left").select("template", "blocks", "marks", F.coalesce("common", "share").alias("share"))
+    return branches.drop("share").join(rated, "template")
 
-    `judged` has host, a1 to a3 and the rule's verdict or null. b1 to b3 are
-    a1 to a3 with every part made a wildcard that differs in more than
-    `most_distinct` of the addresses below its parent. `pull` is how many
-    addresses the parent's share counts for, and `chance` how many standard
-    errors a branch must differ by to stand alone.
+
+def template_tree(judged: DataFrame, most_distinct: float = 0.5, pull: float = 10.0, chance: float = 2.0) -> DataFrame:
+    """(host, shape, template, blocked_share) per address shape.
+
+    `judged` has host, shape and the rule's verdict or null. `template` is the
+    last branch of the tree that holds the shape. A part of a path becomes a
+    wildcard if it differs in more than `most_distinct` of the addresses below
+    its parent. `pull` is how many addresses the parent's share counts for,
+    and `chance` how many standard errors a branch must differ by to stand
+    alone. Each level takes a few jobs over the branches that are still open.
     """
     labels = [F.count_if(F.col("verdict") == v).alias(v) for v in ("block", "allow")]
-    shapes = cut_lineage(judged.groupBy(*NODE).agg(F.count("*").alias("n"), *labels))
-    tree, above = shapes, ["host"]
-    for i in (1, 2, 3):
-        branches = tree.groupBy(*above).agg(
-            (F.approx_count_distinct(f"a{i}") > most_distinct * F.sum("n")).alias("variable"), F.sum("n").alias("below")
-        )
-        varies = F.col("variable") & (F.col("below") > 2) & (F.col(f"a{i}") != "")
-        tree = tree.join(branches, above).withColumn(f"b{i}", F.when(varies, F.lit(WILD)).otherwise(F.col(f"a{i}"))).drop("variable", "below")
-        above = [*above, f"b{i}"]
-    tree = cut_lineage(tree)
-
-    everywhere = tree.agg(((F.sum("block") + 1) / (F.sum("block") + F.sum("allow") + 2)).alias("share"))
-    rated = tree.withColumn("share", everywhere.scalar())
-    for depth in range(1, 5):
-        node = above[:depth]
-        counts = tree.groupBy(*node).agg(F.sum("block").alias("blocks"), F.sum(F.col("block") + F.col("allow")).alias("marks"))
-        error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.greatest("marks", F.lit(1)))
-        alike = F.abs(F.try_divide("blocks", "marks") - F.col("share")) <= chance * error
-        own = (F.col("blocks") + pull * F.col("share")) / (F.col("marks") + pull)
-        rated = rated.join(counts, node).withColumn(
-            "share", F.when((F.col("marks") == 0) | alike, F.col("share")).otherwise(own)
-        ).drop("blocks", "marks")
-    return rated.select(*NODE, "b1", "b2", "b3", F.col("share").alias("blocked_share"))
+    shapes = cut_lineage(judged.groupBy("host", "shape").agg(F.count("*").alias("n"), *labels))
+    everywhere = shapes.agg(((F.sum("block") + 1) / (F.sum("block") + F.sum("allow") + 2)).alias("share"))
+    branches = shapes.select("*", F.col("host").alias("template"), F.col("host").alias("above"), everywhere.scalar().alias("share"))
+    closed, depth = [], 0
+    while True:
+        rated = cut_lineage(_rate(branches, pull, chance))
+        part = F.get(F.split("shape", "/"), F.lit(depth))
+        goes_on = F.coalesce((F.col("blocks") > 0) & (F.col("blocks") < F.col("marks")) & (part != ""), F.lit(False))
+        closed.append(rated.where(~goes_on).select("host", "shape", "template", F.col("share").alias("blocked_share")))
+        rest = rated.where(goes_on).drop("above", "blocks", "marks")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, closed)
+        varies = (F.approx_count_distinct(part) > most_distinct * F.sum("n")) & (F.sum("n") > 2)
+        below = rest.groupBy("template").agg(varies.alias("varies"))
+        branches = rest.join(below, "template").withColumn("above", F.col("template")).withColumn(
+            "template", F.concat_ws("/", "template", F.when(F.col("varies"), F.lit(WILD)).otherwise(part))
+        ).drop("varies")
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], most_blocked: float = 0.6) -> DataFrame:
@@ -100,12 +118,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], most_blocked: flo
     read = pages.select("page_id", host.alias("host"), path.alias("path"))
     found = read.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     found = found.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.col("found.verdict").alias("verdict"),
-                         *[c.alias(f"a{i}") for i, c in enumerate(_shape(F.col("path")), 1)])
+                         _shape(F.col("path")).alias("shape"))
     # Written, so that a popular shape meets its one row in a join that Spark can split.
     templates = cut_lineage(template_tree(found))
     learned = F.when(F.col("blocked_share") > most_blocked, F.lit("block")).otherwise(F.lit("allow"))
-    return found.join(templates, NODE, "left").select(
-        "page_id", "host", "path", "rule",
-        F.concat_ws("/", "host", "b1", "b2", "b3").alias("template"),
-        F.coalesce("verdict", learned).alias("verdict"),
+    return found.join(templates, ["host", "shape"], "left").select(
+        "page_id", "host", "path", "rule", "template", F.coalesce("verdict", learned).alias("verdict")
     )

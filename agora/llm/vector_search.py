@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEGREE = 24
-BEAM = 48
+DEGREE = 32
+BUILD_BEAM = 64
+BEAM = 256
 RELAX = 1.2
+AT_ONCE = 256  # vectors searched or linked together
+SHARD_ROWS = 10_000
 
 
 @dataclass
@@ -36,39 +39,60 @@ class Graph:
 
         Places that no node fills have node -1 and an infinite distance.
         """
+        parts = [self._walk(queries[at : at + AT_ONCE], beam) for at in range(0, len(queries), AT_ONCE)]
+        if not parts:
+            return np.empty((0, beam), int), np.empty((0, beam))
+        return np.concatenate([nodes for nodes, _ in parts]), np.concatenate([far for _, far in parts])
+
+    def _walk(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(queries)
         rows = np.arange(n)
         nodes = np.full((n, beam), -1)
         far = np.full((n, beam), np.inf)
         nodes[:, 0] = self.start
-        far[:, 0] = ((queries - self.vectors[self.start]) ** 2).sum(1)
+        far[:, 0] = _gaps(self.vectors[self.start], queries)
         done = np.zeros((n, beam), bool)
+        # The last place stands for "no link", which counts as met.
+        met = np.zeros((n, len(self.vectors) + 1), bool)
+        met[:, [self.start, -1]] = True
         while len(rows):
             open_far = np.where(done[rows], np.inf, far[rows])
             best = open_far.argmin(1)
             going = np.isfinite(open_far[np.arange(len(rows)), best])
             rows, best = rows[going], best[going]
-            if not len(rows):
-                break
             done[rows, best] = True
             new = self.links[nodes[rows, best]]
-            known = (new[:, :, None] == nodes[rows][:, None, :]).any(2) | (new < 0)
-            gap = ((self.vectors[new] - queries[rows][:, None, :]) ** 2).sum(2)
-            every = np.concatenate([far[rows], np.where(known, np.inf, gap)], 1)
-            order = np.argsort(every, 1, kind="stable")[:, :beam]
+            at, link = np.nonzero(~met[rows[:, None], new])
+            met[rows[at], new[at, link]] = True
+            gap = np.full(new.shape, np.inf)
+            gap[at, link] = _gaps(self.vectors[new[at, link]], queries[rows[at]])
+            every = np.concatenate([far[rows], gap], 1)
+            order = np.argpartition(every, beam - 1, 1)[:, :beam]
             far[rows] = np.take_along_axis(every, order, 1)
-            nodes[rows] = np.where(np.isfinite(far[rows]), np.take_along_axis(np.concatenate([nodes[rows], new], 1), order, 1), -1)
-            done[rows] = np.take_along_axis(np.concatenate([done[rows], np.zeros_like(known)], 1), order, 1)
-        return nodes, far
+            nodes[rows] = np.take_along_axis(np.concatenate([nodes[rows], new], 1), order, 1)
+            done[rows] = np.take_along_axis(np.concatenate([done[rows], np.zeros(new.shape, bool)], 1), order, 1)
+        order = np.argsort(far, 1, kind="stable")
+        far = np.take_along_axis(far, order, 1)
+        return np.where(np.isfinite(far), np.take_along_axis(nodes, order, 1), -1), far
+
+
+def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between the vectors in the last axis."""
+    apart = a - b
+    return np.einsum("...d,...d->...", apart, apart)
 
 
-def _prune(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """DEGREE links for each vector of `own`, from its candidates.
+def _prune(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """DEGREE links for each vector of `own`, from its candidates `nodes` (-1 where there is none).
 
     The nearest candidate is kept, and those drop out that are closer to it,
     by the factor RELAX, than to the vector itself; then the next nearest.
     """
-    far = np.where((nodes == own[:, None]) | (nodes < 0), np.inf, far)
+    # Seen from the vector itself, so that rounding stays small wherever it lies.
+    apart = vectors[nodes] - vectors[own][:, None, :]
+    size = np.einsum("nkd,nkd->nk", apart, apart)
+    between = size[:, :, None] + size[:, None, :] - 2 * apart @ apart.transpose(0, 2, 1)
+    far = np.where((nodes == own[:, None]) | (nodes < 0), np.inf, size)
     links = np.full((len(own), DEGREE), -1)
     rows = np.arange(len(own))
     for k in range(DEGREE):
@@ -77,14 +101,16 @@ def _prune(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray, far: np.ndar
         if not some.any():
             break
         links[some, k] = nodes[rows, best][some]
-        between = ((vectors[nodes] - vectors[nodes[rows, best]][:, None, :]) ** 2).sum(2)
-        far = np.where(RELAX**2 * between <= far, np.inf, far)
-        far[rows, best] = np.inf
+        far = np.where((RELAX**2 * between[rows, best] <= far) | (nodes == nodes[rows, best][:, None]), np.inf, far)
     return links
 
 
-def build_graph(vectors: np.ndarray, seed: int = 0, at_once: int = 256) -> Graph:
-    """Link distinct vectors, `at_once` of them in each step."""
+def build_graph(vectors: np.ndarray, seed: int = 0) -> Graph:
+    """Link distinct vectors, AT_ONCE of them in each step.
+
+    The first vectors are linked while the graph is still mostly random, so
+    all are linked a second time.
+    """
     random = np.random.default_rng(seed)
     n = len(vectors)
     start = int(((vectors - vectors.mean(0)) ** 2).sum(1).argmin())
@@ -92,15 +118,12 @@ def build_graph(vectors: np.ndarray, seed: int = 0, at_once: int = 256) -> Graph
     if n > 1:  # links at random, which the steps replace
         first = random.integers(0, n, (n, DEGREE // 2))
         graph.links[:, : DEGREE // 2] = np.where(first == np.arange(n)[:, None], -1, first)
-    order = random.permutation(n)
-    for at in range(0, n, at_once):
-        own = order[at : at + at_once]
-        nodes, far = graph.search(vectors[own], BEAM)
-        old = graph.links[own]
-        nodes = np.concatenate([nodes, old], 1)
-        gap = ((vectors[old] - vectors[own][:, None, :]) ** 2).sum(2)
-        graph.links[own] = _prune(vectors, own, nodes, np.concatenate([far, np.where(old < 0, np.inf, gap)], 1))
-        _link_back(graph, own)
+    for order in (random.permutation(n), random.permutation(n)):
+        for at in range(0, n, AT_ONCE):
+            own = order[at : at + AT_ONCE]
+            nodes, _ = graph.search(vectors[own], BUILD_BEAM)
+            graph.links[own] = _prune(vectors, own, np.concatenate([nodes, graph.links[own]], 1))
+            _link_back(graph, own)
     return graph
 
 
@@ -113,11 +136,9 @@ def _link_back(graph: Graph, own: np.ndarray) -> None:
     targets, first, count = np.unique(to, return_index=True, return_counts=True)
     new = np.full((len(targets), count.max(initial=0)), -1)
     new[np.repeat(np.arange(len(targets)), count), np.arange(len(to)) - np.repeat(first, count)] = source
-    for part in range(0, len(targets), 1024):
-        t = targets[part : part + 1024]
-        nodes = np.concatenate([graph.links[t], new[part : part + 1024]], 1)
-        gap = ((graph.vectors[nodes] - graph.vectors[t][:, None, :]) ** 2).sum(2)
-        graph.links[t] = _prune(graph.vectors, t, nodes, np.where(nodes < 0, np.inf, gap))
+    for part in range(0, len(targets), AT_ONCE):
+        t = targets[part : part + AT_ONCE]
+        graph.links[t] = _prune(graph.vectors, t, np.concatenate([graph.links[t], new[part : part + AT_ONCE]], 1))
 
 
 def usable(embedding: str) -> Column:
@@ -134,19 +155,21 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, shards: int | None
     without a usable vector or an id take no part; nor do vectors of another
     length than a query's. Of rows with the same id and vector one counts.
 
-    Shards grow with the square root of the number of rows, unless `shards`
-    sets their number: every query visits every shard, so fewer are less
-    work, and each must fit in a task.
+    Shards grow with the square root of the number of rows up to SHARD_ROWS,
+    unless `shards` sets their number. That bounds what a task holds and how
+    far a search must see. Every query visits every shard, so the work grows
+    with the number of queries times the number of shards.
     """
     rows = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
     )
     if shards is None:
-        shards = max(1, round(vectors.count() ** 0.5 / 10))
+        count = vectors.count()
+        shards = max(1, round(count**0.5 / 10), -(-count // SHARD_ROWS))
     stored = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("query"), "vec_id", "embedding")
     asked = rows.where(queries).select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("query"), "vec_id", "embedding")
     # A shard's vectors come first, then the queries, which pass through in batches.
-    dealt = stored.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "query", "vec_id")
+    dealt = stored.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "query", "vec_id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, indexes = None, [], {}
@@ -196,11 +219,13 @@ class _Index:
 
     def answer(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         """Up to `k` rows for each query: (query_id, vec_id, score)."""
-        nodes, far = self.graph.search(queries, max(BEAM, 2 * k))
+        nodes, _ = self.graph.search(queries, max(BEAM, 2 * k))
         out: list[tuple[int, int, float]] = []
-        for query, near, gap in zip(query_ids.tolist(), nodes, np.sqrt(far)):
-            found = []
-            for node, score in zip(near[near >= 0], gap):
+        for query, vector, near in zip(query_ids.tolist(), queries, nodes):
+            near, found = near[near >= 0], []
+            gap = np.sqrt(((self.graph.vectors[near] - vector) ** 2).sum(1))
+            order = np.argsort(gap, kind="stable")
+            for node, score in zip(near[order], gap[order]):
                 if len(found) >= k and score > found[k - 1][1]:
                     break
                 # The smallest k + 1 ids suffice, as one may be the query's own.

@@ -29,3 +29,15 @@ def test_templates_follow_what_rules_said(spark):
     for url, (_, _, rule, verdict) in zip(bad + good, judged(spark, bad + good, rules)):
         assert verdict == ("block" if "spam" in url else "allow"), (url, rule)
     assert judged(spark, []) == []
+
+
+def test_deep_paths_and_branches_that_are_alike(spark):
+    deep = "http://shop.net/en/eu/2024/list"
+    bad = [f"{deep}/spam/{i}" for i in range(60)]
+    good = [f"{deep}/books/{i}" for i in range(60)]
+    # Each of these branches has few labels, but the blocked ones are alike.
+    few = [f"http://blog.net/{'ad' if k < 6 else 'post'}{'abcdefghijkl'[k]}/{i}" for k in range(12) for i in range(10, 30)]
+    rules = [("block", f"shop.net/en/eu/2024/list/spam/{d}") for d in "123"] + [("allow", f"shop.net/en/eu/2024/list/books/{d}") for d in "123"]
+    rules += [("block" if k < 6 else "allow", f"blog.net/{'ad' if k < 6 else 'post'}{'abcdefghijkl'[k]}/1") for k in range(12)]
+    for url, (_, _, rule, verdict) in zip(bad + good + few, judged(spark, bad + good + few, rules)):
+        assert verdict == ("block" if "spam" in url or "/ad" in url else "allow"), (url, rule)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from agora.llm.vector_search import nearest
+from agora.llm.vector_search import BEAM, SHARD_ROWS, build_graph, nearest
 
 
 def full_search(ids, vectors, k=10):
@@ -38,3 +38,13 @@ def test_odd_vectors(spark):
     got = nearest(table, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").collect()
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in got] == [(0, 1, 1), (0, 2, 100), (100, 1, 1), (100, 2, 0)]
     assert nearest(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_recall_of_a_full_shard():
+    """Random vectors of 64 numbers, a hard case, and queries from outside the shard."""
+    rng = np.random.default_rng(2)
+    vectors, queries = rng.normal(size=(SHARD_ROWS, 64)), rng.normal(size=(200, 64))
+    found, _ = build_graph(vectors).search(queries, BEAM)
+    gap = (vectors**2).sum(1) - 2 * queries @ vectors.T
+    want = np.argsort(gap, 1)[:, :10]
+    assert sum(len(set(f[:10]) & set(w)) for f, w in zip(found, want)) >= 0.95 * want.size
