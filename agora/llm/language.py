@@ -4,8 +4,8 @@ For every language a tree of byte contexts, up to three bytes long, predicts
 the next byte. A byte that a context has not seen costs an escape to the next
 shorter context (escape method C), down to a uniform choice of 256. The
 statistics are frozen after learning, so the cost of a byte depends only on
-the four bytes ending in it. That makes every cost a table entry, and a
-text's exact code length in each language a sum of lookups.
+the four bytes ending in it. That makes a text's exact code length in each
+language a sum of lookups. Only byte sequences that occurred are stored.
 """
 
 from __future__ import annotations
@@ -25,25 +25,56 @@ ORDER = 3
 UNKNOWN = "und"
 
 
-@dataclass(frozen=True)
+@dataclass
 class LanguageModel:
     """`symbol` maps a byte to its number: 0 stands before a text, the last
-    number for all bytes never seen. `context` maps three symbols to a row of
-    `bits`, the row of the longest known context. `bits` has one array per
-    language, with an entry for each row and next symbol."""
+    number for all bytes never seen. `context` maps three symbols to the
+    longest known context, and `shorter` a context to the next shorter one.
+
+    `seen` has a bit for each context and next symbol, and `first` the number
+    of bits set before each of its words, so a sequence that occurred finds
+    its place in `bits`. Another costs its context's `escape`, and then what
+    it costs after the shorter context. Both have one array per language.
+    """
 
     languages: list[str]
     symbol: np.ndarray
     context: np.ndarray
+    shorter: np.ndarray
+    seen: np.ndarray
+    first: np.ndarray
     bits: list[np.ndarray]
+    escape: list[np.ndarray]
+
+    def places(self, context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each symbol stands in `bits`, and whether it occurred after the context."""
+        word = context * self.seen.shape[1] + (symbol >> 6)
+        bits = self.seen.ravel()[word]
+        bit = np.uint64(1) << (symbol & 63).astype(np.uint64)
+        return self.first.ravel()[word] + np.bitwise_count(bits & (bit - np.uint64(1))), (bits & bit) > 0
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each text (rows) takes in each language (columns)."""
         starts = offsets[:-1] + ORDER * np.arange(len(offsets) - 1)
         s = _padded(self.symbol[data], offsets)
         n = int(self.symbol.max()) + 1
-        entry = self.context[(s[:-3] * n + s[1:-2]) * n + s[2:-1]] * n + s[3:]
-        return np.stack([np.add.reduceat(b[entry], starts, dtype=np.float64) for b in self.bits], 1)
+        context, s = self.context[(s[:-3] * n + s[1:-2]) * n + s[2:-1]], s[3:]
+        place, found = self.places(context, s)
+        place[s == 0] = 0  # what stands before a text costs nothing
+        at = np.flatnonzero(~found & (s > 0))
+        escapes = []
+        while len(at):
+            escapes.append((at, context[at]))
+            context[at] = self.shorter[context[at]]
+            place[at], found = self.places(context[at], s[at])
+            at = at[~found]
+        out = np.empty((len(starts), len(self.languages)))
+        for k, (bits, escape) in enumerate(zip(self.bits, self.escape)):
+            cost = bits[place]
+            for at, left in escapes:
+                cost[at] += escape[left]
+            out[:, k] = np.add.reduceat(cost, starts, dtype=np.float64)
+        return out
 
 
 def _padded(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -69,16 +100,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800, max_contexts: int = 20_000) -> LanguageModel:
+def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800) -> LanguageModel:
     """Learn from the rows of `docs` for which `usable` holds.
 
     Rows without text or `lang` teach nothing. Of each language about
     `docs_per_language` whole texts are used, picked by a hash of their id;
-    that bounds the statistics brought to the driver. At most `max_contexts`
-    three-byte contexts are kept, the most frequent of each language first.
-    Without any labelled text the model knows no language.
+    that bounds the statistics brought to the driver. Without any labelled
+    text the model knows no language.
     """
-    knows_nothing = LanguageModel([], np.zeros(256, np.int32), np.zeros(1, np.int32), [])
+    none = np.empty(0, np.int64)
+    knows_nothing = LanguageModel([], none, none, none, none, none, [], [])
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().collect()  # one row per language
     if not sizes:
@@ -97,48 +128,56 @@ def learn(docs: DataFrame, usable: Column, docs_per_language: int = 800, max_con
     )
     if counted.empty:
         return knows_nothing
-    return _build(counted["lang"].to_numpy(), counted["gram"].to_numpy(), counted["n"].to_numpy(), max_contexts)
+    return _build(counted["lang"].to_numpy(), counted["gram"].to_numpy(), counted["n"].to_numpy())
 
 
-def _build(lang: np.ndarray, gram: np.ndarray, count: np.ndarray, max_contexts: int) -> LanguageModel:
+def _build(lang: np.ndarray, gram: np.ndarray, count: np.ndarray) -> LanguageModel:
     languages, lang = np.unique(lang.astype(str), return_inverse=True)
     parts = [gram // 257**k % 257 for k in (3, 2, 1, 0)]
-    seen = np.unique(np.concatenate(parts + [np.array([0])]))
-    n, size = len(seen) + 1, len(languages)
+    known = np.unique(np.concatenate(parts + [np.array([0])]))
+    n, size = len(known) + 1, len(languages)
     symbol = np.full(256, n - 1, np.int32)
-    symbol[seen[1:] - 1] = np.arange(1, len(seen))
-    c3, c2, c1, s = (np.searchsorted(seen, p) for p in parts)
-
-    # Row 0 is the uniform choice of a byte, under no context at all.
-    table, context = np.full((1, n, size), 8.0), np.zeros(1, np.int32)
+    symbol[known[1:] - 1] = np.arange(1, len(known))
+    c3, c2, c1, s = (np.searchsorted(known, p) for p in parts)
+
+    # Context 0 is the uniform choice of a byte, under no context at all.
+    words = -(-n // 64)
+    every = np.zeros((1, words), np.uint64)
+    np.bitwise_or.at(every, (0, np.arange(n) >> 6), np.uint64(1) << (np.arange(n) & 63).astype(np.uint64))
+    uniform = np.full((n, size), 8.0, np.float32)
+    uniform[0] = 0.0
+    model = LanguageModel(
+        languages.tolist(), symbol, np.zeros(1, np.int32), np.zeros(1, np.int32), every, np.arange(words)[None] * 64,
+        [uniform], [np.zeros((1, size), np.float32)],
+    )
     for order, key in enumerate((c1 * 0, c1, c2 * n + c1, (c3 * n + c2) * n + c1)):
-        keys, at = np.unique(key, return_inverse=True)
-        if order == ORDER and len(keys) > max_contexts:
-            often = np.bincount(at * size + lang, count, len(keys) * size).reshape(-1, size)
-            # A context's best place among those of any one language, so that rare languages keep theirs.
-            rank = np.argsort(np.argsort(-often, 0, kind="stable"), 0)
-            best = np.where(often > 0, rank, len(keys)).min(1)
-            kept = np.sort(np.lexsort((-often.sum(1), best))[:max_contexts])
-            place = np.full(len(keys), -1)
-            place[kept] = np.arange(len(kept))
-            keys, at = keys[kept], place[at]
-        use = at >= 0
-        found = np.bincount((at[use] * n + s[use]) * size + lang[use], count[use], len(keys) * n * size)
-        found = found.reshape(len(keys), n, size)
-        total, kinds = found.sum(1, keepdims=True), (found > 0).sum(1, keepdims=True)
-        shorter = table[context[keys % len(context)]]
+        pairs, at = np.unique(key * n + s, return_inverse=True)
+        keys, start = np.unique(pairs // n, return_index=True)
+        owner, after = np.repeat(np.arange(len(keys)), np.diff(np.append(start, len(pairs)))), pairs % n
+        found = np.bincount(at * size + lang, count, len(pairs) * size).astype(np.float32).reshape(-1, size)
+        total, kinds = np.add.reduceat(found, start), np.add.reduceat(found > 0, start, dtype=np.float32)
+        # What follows a context has also followed its shorter one, so it has a place there.
+        shorter = model.context[keys % len(model.context)]
+        place, _ = model.places(shorter[owner], after)
+        below = np.concatenate(model.bits)[place]
         with np.errstate(divide="ignore", invalid="ignore"):
             whole = np.log2(total + kinds)
-            bits = np.where(found > 0, whole - np.log2(found), shorter + whole - np.log2(kinds))
-        if order:
-            context = np.tile(context, n)  # until known, a longer context acts as its shorter one
-        context[keys] = len(table) + np.arange(len(keys))
-        table = np.concatenate([table, np.where(total > 0, bits, shorter)])
-    table[:, 0] = 0.0  # what stands before a text costs nothing
-    return LanguageModel(
-        languages.tolist(), symbol, context.astype(np.int32),
-        [np.ascontiguousarray(table[:, :, k].ravel(), np.float32) for k in range(size)],
-    )
+            escape = np.where(total > 0, whole - np.log2(kinds), 0)
+            bits = np.where(found > 0, whole[owner] - np.log2(found), below + escape[owner])
+        seen = np.zeros((len(keys), words), np.uint64)
+        np.bitwise_or.at(seen, (owner, after >> 6), np.uint64(1) << (after & 63).astype(np.uint64))
+        set_bits = np.bitwise_count(seen).ravel().astype(np.int64)
+        first = sum(map(len, model.bits)) + np.cumsum(set_bits) - set_bits
+        context = np.tile(model.context, n) if order else model.context  # until known, a longer context acts as its shorter one
+        context[keys] = len(model.seen) + np.arange(len(keys))
+        model.context = context
+        model.shorter = np.concatenate([model.shorter, shorter])
+        model.seen = np.concatenate([model.seen, seen])
+        model.first = np.concatenate([model.first, first.reshape(-1, words)])
+        model.bits.append(bits)
+        model.escape.append(escape.astype(np.float32))
+    model.bits, model.escape = ([np.ascontiguousarray(c) for c in np.concatenate(p).T] for p in (model.bits, model.escape))
+    return model
 
 
 def language_column(docs: DataFrame, model: LanguageModel) -> Column:
@@ -149,7 +188,7 @@ def language_column(docs: DataFrame, model: LanguageModel) -> Column:
     with score 0, as is every text if the model knows no language. Ties go to
     the first language in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by max_contexts and the languages
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by docs_per_language and the languages
 
     @F.arrow_udf("lang_pred string, score double")
     def score(texts: pa.Array) -> pa.Array:

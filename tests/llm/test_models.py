@@ -47,12 +47,34 @@ def test_odd_rows(spark):
     assert quality_model.score_quality(docs.limit(0), quality).count() == 0
 
 
-def test_a_language_with_few_texts_keeps_its_contexts():
-    # Made-up counts: "aa" has 40 contexts seen 1000 times each, "bb" has 10 seen once.
-    gram = np.array([((98 + i) * 257 + 98) * 257**2 + 98 * 257 + 99 for i in range(50)])
-    model = language._build(np.array(["aa"] * 40 + ["bb"] * 10), gram, np.array([1000] * 40 + [1] * 10), 20)
-    n = int(model.symbol.max()) + 1
-    b = model.symbol[97]
-    shorter = model.context[b * n + b]
-    rows = [model.context[(model.symbol[97 + i] * n + b) * n + b] for i in range(40, 50)]
-    assert all(row != shorter for row in rows) and len(set(rows)) == 10
+def test_code_lengths_equal_a_plain_count():
+    """Against prediction by partial matching written with dictionaries, also for bytes and contexts never seen."""
+    texts = {"aa": b"the cat sat on the mat", "bb": b"der hut hat drei ecken", "cc": b"a"}
+    grams = {}
+    for lang, text in texts.items():
+        padded = [0, 0, 0, *(b + 1 for b in text)]
+        for i in range(len(text)):
+            key = lang, sum(v * 257**k for k, v in zip((3, 2, 1, 0), padded[i : i + 4]))
+            grams[key] = grams.get(key, 0) + 1
+    model = language._build(*(np.array(c) for c in zip(*((lang, gram, n) for (lang, gram), n in grams.items()))))
+
+    def bits(text: bytes, before: tuple, byte: int) -> float:
+        follows = [text[i] + 1 for i in range(len(text)) if tuple(([0] * 3 + [b + 1 for b in text])[i + 3 - len(before) : i + 3]) == before]
+        shorter = (lambda: bits(text, before[1:], byte)) if before else (lambda: 8.0)
+        if not follows:
+            return shorter()
+        whole = len(follows) + len(set(follows))
+        return np.log2(whole / follows.count(byte)) if byte in follows else np.log2(whole / len(set(follows))) + shorter()
+
+    for text in (b"the hat", b"zq\xff", b"a", b"drei katzen"):
+        padded = [0, 0, 0, *(b + 1 for b in text)]
+        want = [sum(bits(t, tuple(padded[i : i + 3]), padded[i + 3]) for i in range(len(text))) for t in texts.values()]
+        assert np.allclose(model.code_lengths(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0], want, atol=1e-3)
+
+
+def test_the_model_of_many_languages_stays_small():
+    """Made-up counts: 50 languages of 20,000 sequences each, over 200 byte values."""
+    rng = np.random.default_rng(0)
+    gram = (rng.integers(1, 201, (4, 1_000_000)) * 257 ** np.arange(4)[:, None]).sum(0)
+    model = language._build(np.repeat([f"l{i:02}" for i in range(50)], 20_000), gram, np.ones(len(gram)))
+    assert sum(a.nbytes for a in (*model.bits, *model.escape, model.seen, model.first, model.context)) < 1e9
