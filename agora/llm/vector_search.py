@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 DEGREE = 32
 BUILD_BEAM = 64
-BEAM = 256
+BEAM = 384
 RELAX = 1.2
 AT_ONCE = 256  # vectors searched or linked together
+STEPS = 8  # nodes that a search leaves at once
 SHARD_ROWS = 10_000
 
 
@@ -56,14 +57,21 @@ class Graph:
         met = np.zeros((n, len(self.vectors) + 1), bool)
         met[:, [self.start, -1]] = True
         while len(rows):
+            # The nearest nodes not yet left, several at once, until a query has none.
             open_far = np.where(done[rows], np.inf, far[rows])
-            best = open_far.argmin(1)
-            going = np.isfinite(open_far[np.arange(len(rows)), best])
-            rows, best = rows[going], best[going]
-            done[rows, best] = True
-            new = self.links[nodes[rows, best]]
-            at, link = np.nonzero(~met[rows[:, None], new])
-            met[rows[at], new[at, link]] = True
+            step = min(STEPS, beam)
+            best = np.argpartition(open_far, step - 1, 1)[:, :step]
+            going = np.isfinite(np.take_along_axis(open_far, best, 1))
+            some = going.any(1)
+            rows, best, going = rows[some], best[some], going[some]
+            own = rows[:, None]
+            done[own, best] |= going
+            new = np.where(going[:, :, None], self.links[nodes[own, best]], -1)
+            for part in new.transpose(1, 0, 2):  # views, so a node that two of them link to stays in one
+                part[met[own, part]] = -1
+                met[own, part] = True
+            new = new.reshape(len(rows), step * DEGREE)
+            at, link = np.nonzero(new >= 0)
             gap = np.full(new.shape, np.inf)
             gap[at, link] = _gaps(self.vectors[new[at, link]], queries[rows[at]])
             every = np.concatenate([far[rows], gap], 1)
@@ -91,7 +99,6 @@ def _prune(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray) -> np.ndarra
     # Seen from the vector itself, so that rounding stays small wherever it lies.
     apart = vectors[nodes] - vectors[own][:, None, :]
     size = np.einsum("nkd,nkd->nk", apart, apart)
-    between = size[:, :, None] + size[:, None, :] - 2 * apart @ apart.transpose(0, 2, 1)
     far = np.where((nodes == own[:, None]) | (nodes < 0), np.inf, size)
     links = np.full((len(own), DEGREE), -1)
     rows = np.arange(len(own))
@@ -101,7 +108,8 @@ def _prune(vectors: np.ndarray, own: np.ndarray, nodes: np.ndarray) -> np.ndarra
         if not some.any():
             break
         links[some, k] = nodes[rows, best][some]
-        far = np.where((RELAX**2 * between[rows, best] <= far) | (nodes == nodes[rows, best][:, None]), np.inf, far)
+        between = size + size[rows, best][:, None] - 2 * (apart @ apart[rows, best][:, :, None])[:, :, 0]
+        far[(RELAX**2 * between <= far) | (nodes == nodes[rows, best][:, None])] = np.inf
     return links
 
 
@@ -136,9 +144,17 @@ def _link_back(graph: Graph, own: np.ndarray) -> None:
     targets, first, count = np.unique(to, return_index=True, return_counts=True)
     new = np.full((len(targets), count.max(initial=0)), -1)
     new[np.repeat(np.arange(len(targets)), count), np.arange(len(to)) - np.repeat(first, count)] = source
-    for part in range(0, len(targets), AT_ONCE):
-        t = targets[part : part + AT_ONCE]
-        graph.links[t] = _prune(graph.vectors, t, np.concatenate([graph.links[t], new[part : part + AT_ONCE]], 1))
+    new[(new[:, :, None] == graph.links[targets][:, None, :]).any(2)] = -1
+    every = np.concatenate([graph.links[targets], new], 1)
+    linked = (every >= 0).sum(1)
+    every = np.take_along_axis(every, np.argsort(every < 0, 1, kind="stable"), 1)
+    fits = linked <= DEGREE
+    graph.links[targets[fits]] = every[fits, :DEGREE]
+    crowded = np.flatnonzero(~fits)
+    crowded = crowded[np.argsort(linked[crowded], kind="stable")]  # so that rows of a part are about as wide
+    for at in range(0, len(crowded), AT_ONCE):
+        part = crowded[at : at + AT_ONCE]
+        graph.links[targets[part]] = _prune(graph.vectors, targets[part], every[part, : linked[part].max()])
 
 
 def usable(embedding: str) -> Column:
