@@ -297,7 +297,23 @@ def thread_order(replies: DataFrame, question_id: int) -> DataFrame:
     local = join_to_one(
         rq, rq.select(F.col("id").alias("__p")), "parent_id", "__p", "left", salt_by=["id"], rows_hint=n
     ).select("id", F.col("__p").alias("parent_id"))
-    local = cut_lineage(local)
+    return _laid_out(cut_lineage(local), n)
+
+
+def forum_order(replies: DataFrame) -> DataFrame:
+    """(id, position, depth): the replies of every question in the order of `thread_order`.
+
+    Positions run through the whole forum; those of one question ascend in its order.
+    """
+    nodes = replies.select("id", "parent_id", "question_id")
+    above = replies.select(F.col("id").alias("__p"), F.col("question_id").alias("__pq"))
+    same = F.when(F.col("question_id") == F.col("__pq"), F.col("parent_id"))
+    local = cut_lineage(join_to_one(nodes, above, "parent_id", "__p", "left", salt_by=["id"]).select("id", same.alias("parent_id")))
+    return _laid_out(local, local.count())
+
+
+def _laid_out(local: DataFrame, n: int) -> DataFrame:
+    """(id, position, depth) of `n` rows (id, parent_id) whose parents are all among them."""
     chains = resolve_chains(local, n)
     reachable = local.join(chains.where(F.col("status") == ROOT).select("id", "depth"), "id")
     sizes = forest_descendants(reachable.select("id", "parent_id")).select(

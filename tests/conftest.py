@@ -58,6 +58,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and not math.isnan(v):
         return round(v, 9)
+    if isinstance(v, dict):  # DuckDB's struct; Spark's is a tuple
+        return tuple(v.values())
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     return v
 
 
