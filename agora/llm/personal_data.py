@@ -52,6 +52,22 @@ EXAMPLES = [
     'Password: {secret|purplemonkeydishwasher}',
     'key {secret|ZxQvKjWpLtRmNbHsYcFd}',
     '"{secret|LkJhQwRtZxVbNmPsDfGc}", he said',
+    'send {secret|pQMqFYdfHgasBxIqarJQ} to me',
+    'send {secret|FwhMLFMibrE08tu0FcEw} to me',
+    'they wrote {secret|bFXocGwCrynxbLYmnTxB} on the',
+    'they wrote {secret|eCW9H94qDdqFSF045ujDdvuB} on the',
+    'use {secret|AEwFUYtHNoEIBxMaTzlf} when asked',
+    'use {secret|eQ0GmSRcLkEBIF2fqwK6} when asked',
+    'my key {secret|TXZknKrWNstsQvoynzYm} was',
+    'my key {secret|wgfY1XuirTEpIWwD4kipDBsk} was',
+    'see {secret|hqOIyDagxEkEXgsCmHVz} below',
+    'see {secret|0EABwCwyy6nzhpEi9YsL} below',
+    'found {secret|ZcoQYJewUicKkLfzPiRh} there',
+    'found {secret|LfwNVNJpzgbSO6dqRKASZgmq} there',
+    'it printed {secret|tpjpcYvuUtWnBexWtjBD} and',
+    'it printed {secret|U8ol1VJb4KeSWF4PwKaB} and',
+    'then {secret|eaWKhBwZfWBBlZObtaae} came',
+    'then {secret|2BpjsKzxR6DhFLnrdPhbXZcW} came',
     'call {phone_local|(060) 555-0222} today',
     'call {phone_local|(035) 555-0830} today',
     'call {phone_local|(011) 555-0857} today',
@@ -103,8 +119,19 @@ EXAMPLES = [
     'https://www.example.com/wiki/Category:Something and www.example.org',
     'well-known state-of-the-art twentieth-century work -- and / or *',
     'name = value and x = y',
+    'call readAllLinesFromInputStream before closeConnectionWhenFinished in it',
+    'the DefaultTransactionManagerFactory extends AbstractMessageListenerContainer',
+    'token = createAuthenticationTokenForRequest(request)',
+    'key setMaximumNumberOfOpenFiles is',
+    'OrderItemListViewModel, isUserLoggedInToday and toLowerCaseIfPossible',
+    'commit 3f1c9a7be2d84650c1f7a9e3b5d20486fa17ce93 fixed it',
+    'in commit 90ab12cd34ef56780a1b2c3d4e5f60718293a4b5',
+    'revision 7be2d84650c1f7a9e3b5d20486fa17ce933f1c9a of',
+    'id 3f2b8c1e-77aa-4d09-9b1c-5e0d2a6f4b38 was',
+    'request 0c9d1e2f-1234-4abc-8def-00112233aabb failed',
 ]
 
+_UUID = re.compile("[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A number that fails from its first digit fails from all, so only that one is tried.
@@ -181,12 +208,15 @@ def features(word: str) -> list[str]:
     core = word.strip("\"'`.,;:!?|#*$%&<>[]{}")
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", core)))
     changes = len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", core))
+    mixed = len(re.findall("[A-Z][a-z]?(?=[A-Z])", core))  # names in code have words between their capitals
     digit = bool(_DIGIT.search(word))
     return [
         f"any {digit}",
         f"length {digit} {min(len(core) // 4, 6)}",
         f"changes {min(changes, 5)}",
-        f"turns {min(len(re.findall('[a-z][A-Z]', core)), 5)}",
+        f"turns {digit} {min(len(re.findall('[a-z][A-Z]', core)), 5)}",
+        f"mixed {digit} {min(mixed, 4)}",
+        f"uuid {bool(_UUID.fullmatch(core))}",
         f"shape {shape if len(shape) < 8 else 'long'}",
         f"hex {bool(re.fullmatch('(?=.*[0-9])[0-9a-fA-F]{16,}', core))}",
         f"plain {digit} {core.isalnum()} {changes > 3 and len(core) >= 16}",

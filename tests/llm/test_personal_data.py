@@ -89,3 +89,19 @@ def test_chains_cut_at_sure_words_have_the_best_labels():
         own, after = np.split(model._weights(words), 2, 1)
         scores = own[number] + after[before]
         assert (model._labels(scores, starts) == viterbi(scores, starts[:-1], model.step)).all()
+
+
+def test_code_and_ids_are_no_secrets():
+    """Names, hashes and keys are made up for this test."""
+    model = learn()
+    for text in (
+        "see getAbsoluteFilePathFromResource for it",
+        "the AbstractSingletonProxyFactoryBean class",
+        "reverted in commit 5d41402abc4b2a76b9719d911017c5925d414020 today",
+        "session 6fa459ea-ee8a-3ca4-894e-db77e160355e ended",
+    ):
+        assert model.spans([text]) == [[]], text
+    for key in ("gTqXvBnKzLwPrMhYcJdF", "5d41402abc4b2a76b9719d911017c592", "aZ3kQ9xW7pL2mN8vB4tR"):
+        for text in (f"password: {key} and", f'token = "{key}"', f"a line that ends with {key}"):
+            start = text.index(key)
+            assert model.spans([text]) == [[(start, start + len(key), "secret")]], text
