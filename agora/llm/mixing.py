@@ -3,7 +3,8 @@
 Words are counted per source, each source gets a target, and the ratio of the
 two is how often its documents repeat. A document is taken as often as the
 whole part of that rate says, and once more with a probability equal to the
-rest. The draw is a hash of the document's id, so a rerun takes the same.
+rest. The draw is a hash of the document's id, or of its text where it has
+none, so a rerun takes the same.
 Only functions of Spark SQL are used.
 """
 
@@ -51,7 +52,7 @@ def _rated(docs: DataFrame, weights: tuple[float, ...], share: float, most: floa
     # One row per source. Written, so that Spark knows how small it is and does not move the texts.
     targets = cut_lineage(source_targets(totals, weights, share, most).toDF("__source", "__size", "__target"))
     rate = F.coalesce(F.try_divide("__target", "__size"), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 52)) / F.lit(float(1 << 52))
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     found = F.struct(size.alias("size"), F.col("__size").alias("source_size"), F.col("__target").alias("target"), copies.alias("copies"))
     return docs.join(targets, docs["source"].eqNullSafe(F.col("__source"))).select(*docs.columns, found.alias("__mix"))

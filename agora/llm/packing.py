@@ -68,7 +68,7 @@ def pack_documents(
     without it, equal texts are one cluster, and with `near_copies` all texts
     that `find_near_duplicates` links. Texts without words take no room
     and have no row. Groups hold about `group_size` documents; each leaves
-    a few sequences partly empty.
+    a few sequences partly empty. Rows without an id are dealt by their text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     node = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))  # rows without an id are compared too
@@ -83,10 +83,9 @@ def pack_documents(
         found = find_near_duplicates(docs.select(node.alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("node"))
         # Joined to the word counts, so that no text is moved.
         sized = sized.drop("cluster").join(cut_lineage(found.agg(F.min("component_id").alias("cluster"))), "node")
-    sized = sized.drop("node")
     groups = max(1, -(-docs.count() // group_size))
     # The draw includes the cluster's own hash only through the id, so copies of a text spread over groups.
-    dealt = sized.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    dealt = sized.withColumn("batch", F.pmod(F.xxhash64("node"), F.lit(groups))).drop("node")
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "source", "cluster", "words"], ignore_index=True)

@@ -18,6 +18,7 @@ from agora.llm.text import WORD
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+REPEATS = 20
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -85,17 +86,28 @@ def rank_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 100
     """The names of `rules`, the most rejections per second first.
 
     Each rule runs alone over the same sample of about `sample_rows` rows,
-    picked by a hash of their id from all over `docs`.
+    picked by a hash of their id from all over `docs`. Its cost is what it
+    takes beyond a job that only reads the sample, `REPEATS` times over so
+    that the difference can be measured, and after a first run that compiles it.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = measure(docs.where(draw < sample_rows / max(docs.count(), 1))).persist()
+
+    def run(bad: Column) -> tuple[float, int]:
+        job = repeated.agg(F.count_if(bad))
+        job.first()
+        began = time.perf_counter()
+        rejected = job.first()[0]
+        return time.perf_counter() - began, rejected
+
     try:
         total = max(sample.count(), 1)
+        repeated = sample.withColumn("__again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+        idle, _ = run(F.length("text") < 0)
         gain = {}
         for name, bad in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(bad)).first()[0]
-            gain[name] = (rejected + 0.5) / total / (time.perf_counter() - began)
+            seconds, rejected = run(bad)
+            gain[name] = (rejected / REPEATS + 0.5) / total / max(seconds - idle, 0.001)
     finally:
         sample.unpersist()
     return sorted(rules, key=gain.get, reverse=True)

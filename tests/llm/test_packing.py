@@ -39,6 +39,12 @@ def test_near_copies_never_share_a_sequence(spark, scratch):
     assert len(rows) == len({r["sequence_id"] for r in rows}) == 36
 
 
+def test_rows_without_an_id_are_spread_over_groups(spark):
+    docs = documents(spark, [f"text number {i}" for i in range(400)]).withColumn("doc_id", F.lit(None).cast("long"))
+    groups = {r["sequence_id"] >> 32 for r in pack_documents(docs, group_size=50).collect()}
+    assert groups == set(range(8))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = pack_documents(docs).collect()

@@ -3,6 +3,7 @@
 import re
 
 from odd_rows import PROSE, documents, odd_documents
+from pyspark.sql import functions as F
 
 from agora.llm.quality_rules import default_rules, judge, rank_rules
 
@@ -43,3 +44,10 @@ def test_rules_reject_junk_and_keep_prose(spark):
 def test_every_rule_is_ranked(spark):
     rules = default_rules()
     assert sorted(rank_rules(documents(spark, PROSE), rules)) == sorted(rules)
+
+
+def test_cheap_rules_come_first_when_they_reject_alike(spark):
+    text = F.col("text")
+    slow = F.length(F.regexp_replace(F.repeat(text, 50), r"(\w+) (\w+)", "$2 $1")) > 0
+    order = rank_rules(documents(spark, PROSE * 50), {"slow": slow, "fast": F.length(text) > 0})
+    assert order == ["fast", "slow"]
