@@ -68,6 +68,11 @@ EXAMPLES = [
     'it printed {secret|U8ol1VJb4KeSWF4PwKaB} and',
     'then {secret|eaWKhBwZfWBBlZObtaae} came',
     'then {secret|2BpjsKzxR6DhFLnrdPhbXZcW} came',
+    'api_key={secret|qEwlNWBHhoJkTcrMJWyV}',
+    'access_key={secret|rJnsSKFHPetNwIamuvxE} and',
+    'auth_token={secret|tAXSWEVjiApQcPiatCUz}',
+    'client_secret={secret|BFlyEJkawGGKWMZEeQLH}',
+    'apikey={secret|QPyisYEgmzABoMADpcvo},',
     'call {phone_local|(060) 555-0222} today',
     'call {phone_local|(035) 555-0830} today',
     'call {phone_local|(011) 555-0857} today',
