@@ -26,11 +26,14 @@ def discussions(users: DataFrame, questions: DataFrame, replies: DataFrame) -> D
 
     A page holds its whole discussion, so the largest discussion must fit in
     a task; everything before the last step is spread however large it is.
+    Texts join last, so that they are moved once to their place in the
+    discussion and once to their page.
     """
     known = questions.select(F.col("id").alias("__q"))
-    texts = join_to_one(replies.select("id", "question_id", "user_id", "body"), known, "question_id", "__q", "left_semi", salt_by=["id"])
+    there = join_to_one(replies.select("id", "question_id", "user_id"), known, "question_id", "__q", "left_semi", salt_by=["id"])
     placed = forum_order(replies).withColumnRenamed("id", "__id")
-    entries = _with_author(texts, users).join(placed, F.col("id") == F.col("__id"))
+    texts = replies.select(F.col("id").alias("__text"), "body")
+    entries = _with_author(there, users).join(placed, F.col("id") == F.col("__id")).join(texts, F.col("id") == F.col("__text"))
     ordered = F.sort_array(F.collect_list(F.struct("position", "id", "depth", "author", "body")))
     plain = F.transform(ordered, lambda r: F.struct(*(r[c].alias(c) for c in ("id", "depth", "author", "body"))))
     return entries.groupBy(F.col("question_id").alias("__thread")).agg(plain.alias("replies"))
@@ -44,8 +47,10 @@ def question_pages(users: DataFrame, questions: DataFrame, follows: DataFrame, l
     not on the page stands at the top. Replies that answer each other in a
     circle come last, without a depth.
     """
-    pages = _with_author(questions.select("id", "title", "body", "user_id"), users)
+    authors = _with_author(questions.select("id", "user_id"), users).withColumnRenamed("id", "__written")
+    pages = questions.select("id", "title", "body")
     for part, key in (
+        (authors, "__written"),
         (_edge_counts(follows, "num_follows"), "__num_follows"),
         (_edge_counts(likes, "num_likes"), "__num_likes"),
         (discussions(users, questions, replies), "__thread"),

@@ -11,13 +11,18 @@ of one join each, however deep the threads are. Each round writes the rows
 still climbing to the shared folder (resolved rows are written once, in the
 round that resolves them), so a lost executor recomputes one round, not the
 whole chain of rounds. The joins go through `skew.join_to_one`, because many
-replies can point at the same ancestor.
+replies can point at the same ancestor. Only `forum_order` lays out small
+discussions inside tasks instead.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
+from math import ceil
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,10 @@ from agora.session import cut_lineage
 
 ROOT, MISSING, CYCLE = "root", "missing_parent", "cycle"
 
+# Replies of a question, or of some questions together, that a task lays out at once.
+IN_TASK = 200_000
+LEAST_GROUPS = 64
+
 
 def links(replies: DataFrame, rows: int | None = None) -> DataFrame:
     """(id, parent_id, parent_exists) for every reply; `rows`, the number of
@@ -300,21 +309,55 @@ def thread_order(replies: DataFrame, question_id: int) -> DataFrame:
     return _laid_out(cut_lineage(local), n)
 
 
-def forum_order(replies: DataFrame) -> DataFrame:
+def forum_order(replies: DataFrame, in_task: int = IN_TASK) -> DataFrame:
     """(id, position, depth): the replies of every question in the order of `thread_order`.
 
-    Positions run through the whole forum; those of one question ascend in its order.
+    Positions of one question ascend in its order; they need not start at 1 or
+    be consecutive. Questions of at most `in_task` replies are laid out many at
+    a time inside tasks, which moves each reply once; larger ones in rounds.
     """
-    nodes = replies.select("id", "parent_id", "question_id")
-    above = replies.select(F.col("id").alias("__p"), F.col("question_id").alias("__pq"))
+    nodes = replies.where(F.col("id").isNotNull()).select("id", "parent_id", "question_id")
+    # At most all replies / in_task questions.
+    large = cut_lineage(
+        nodes.groupBy(F.col("question_id").alias("__large")).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > in_task).select("__large")
+    )
+    is_large = F.col("question_id") == F.col("__large")
+    groups = max(LEAST_GROUPS, ceil(nodes.count() / IN_TASK))
+    group = F.pmod(F.xxhash64("question_id"), F.lit(groups)).alias("__group")
+    small = nodes.join(F.broadcast(large), is_large, "left_anti").select("id", "parent_id", "question_id", group)
+    placed = small.groupBy("__group").applyInArrow(_reading_order, "id bigint, position bigint, depth bigint")
+    if large.isEmpty():
+        return placed
+    nodes = nodes.join(F.broadcast(large), is_large, "left_semi")
+    above = nodes.select(F.col("id").alias("__p"), F.col("question_id").alias("__pq"))
     same = F.when(F.col("question_id") == F.col("__pq"), F.col("parent_id"))
     local = cut_lineage(join_to_one(nodes, above, "parent_id", "__p", "left", salt_by=["id"]).select("id", same.alias("parent_id")))
-    return _laid_out(local, local.count())
+    return placed.unionByName(_laid_out(local, local.count()))
+
+
+def _reading_order(replies: pa.Table) -> pa.Table:
+    """(id, position, depth) of all replies (id, parent_id, question_id) of some questions."""
+    ids, parents, questions = (replies[c].to_pylist() for c in ("id", "parent_id", "question_id"))
+    question = dict(zip(ids, questions))
+    top, answers = [], defaultdict(list)
+    for i, parent, q in sorted(zip(ids, parents, questions), key=itemgetter(0), reverse=True):
+        (answers[parent] if question.get(parent) == q else top).append(i)
+    order, depths, waiting = [], [], [(i, 0) for i in top]
+    while waiting:
+        i, depth = waiting.pop()
+        order.append(i)
+        depths.append(depth)
+        waiting += [(a, depth + 1) for a in answers.pop(i, ())]
+    # What is left answers itself in a circle, or hangs below one.
+    rest = sorted(i for below in answers.values() for i in below)
+    order += rest
+    columns = (order, range(len(order)), depths + [None] * len(rest))
+    return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("id", "position", "depth"), columns)})
 
 
 def _laid_out(local: DataFrame, n: int) -> DataFrame:
     """(id, position, depth) of `n` rows (id, parent_id) whose parents are all among them."""
-    chains = resolve_chains(local, n)
+    chains = resolve_chains(local, n, local.withColumn("parent_exists", F.col("parent_id").isNotNull()))
     reachable = local.join(chains.where(F.col("status") == ROOT).select("id", "depth"), "id")
     sizes = forest_descendants(reachable.select("id", "parent_id")).select(
         "id", (F.col("num_descendants") + 1).alias("size")

@@ -1,6 +1,12 @@
 """Question pages of a small made-up forum."""
 
+import pytest
+
+from agora.operators import threads
+from agora.operators.threads import forum_order
 from agora.plans.pages import export_question_pages
+from agora.session import cut_lineage
+from agora.sources.store import Forum
 from tests.conftest import write_tables
 
 
@@ -19,3 +25,22 @@ def test_discussion_order_and_loops(spark, scratch):
     assert [r.author for r in first.replies[:3]] == ["Ada Moss", "Ada Moss", None]
     assert (first.author, first.num_follows, first.num_likes) == ("Ada Moss", 2, 1)
     assert (second.author, second.num_follows, second.num_likes, second.replies) == (None, 0, 0, [])
+
+
+@pytest.mark.parametrize("in_task", [0, 3])
+def test_large_discussions_are_ordered_like_small_ones(spark, small, in_task):
+    replies = Forum.load(spark, small).replies
+
+    def order(**limit):
+        placed = forum_order(replies, **limit).join(replies.select("id", "question_id"), "id").toPandas()
+        placed["depth"] = placed["depth"].fillna(-1)
+        return placed.sort_values(["question_id", "position"])[["question_id", "id", "depth"]].values.tolist()
+
+    assert order(in_task=in_task) == order()
+
+
+def test_small_discussions_are_moved_once(spark, small, monkeypatch):
+    written = []
+    monkeypatch.setattr(threads, "cut_lineage", lambda df: written.append(df.columns) or cut_lineage(df))
+    assert forum_order(Forum.load(spark, small).replies).count() > 0
+    assert written == [["__large"]]
